@@ -73,21 +73,22 @@ def stratified_folds(df: DataFrame, key: Sequence[str], label: str, folds: int,
     return ranked.withColumn(out, F.pmod(F.col("__rank") - 1, F.lit(folds)).cast("int")).drop("__rank")
 
 
-def label_codes(df: DataFrame, columns: dict[str, tuple[Column, Column]]) -> DataFrame:
+def label_codes(df: DataFrame, columns: dict[str, tuple[Column, Column | None]]) -> DataFrame:
     """Codes 0..k-1 for the distinct non-null values of each column, in sorted order.
 
-    ``columns`` maps an output column name to (value as text, sort key).  The
-    codes depend only on the value set, never on row order or partitioning.
-    Rows: (column_name, value, code, rows).
+    ``columns`` maps an output column name to (value as text, numeric sort key
+    or None).  Text values sort by code point; a numeric key sorts numerically.
+    The codes depend only on the value set, never on row order or
+    partitioning.  Rows: (column_name, value, code, rows).
     """
     long = None
-    for name, (value, sort_key) in columns.items():
-        part = df.select(F.lit(name).alias("column_name"), value.alias("value"),
-                         sort_key.alias("__k"))
-        part = part.where(F.col("value").isNotNull()).groupBy("column_name", "value", "__k").agg(
+    for name, (value, numeric_key) in columns.items():
+        key = numeric_key.cast("double") if numeric_key is not None else F.lit(None).cast("double")
+        part = df.select(F.lit(name).alias("column_name"), value.alias("value"), key.alias("__kn"))
+        part = part.where(F.col("value").isNotNull()).groupBy("column_name", "value", "__kn").agg(
             F.count(F.lit(1)).alias("rows"))
-        long = part if long is None else long.unionByName(part, allowMissingColumns=True)
-    w = Window.partitionBy("column_name").orderBy("__k", "value")
+        long = part if long is None else long.unionByName(part)
+    w = Window.partitionBy("column_name").orderBy(F.col("__kn").asc_nulls_last(), "value")
     return long.withColumn("code", (F.row_number().over(w) - 1)).select(
         "column_name", "value", "code", "rows")
 

@@ -144,7 +144,7 @@ def credit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "credit_records")
     months = distinct_records(raw).select("ID", "Month")
     rows = credit_fill_by_customer(spark, data_dir).join(months, "ID")
-    cols = {c: (F.col(c), F.col(c)) for c in ("Month", "Occupation", "Payment_Behaviour")}
+    cols = {c: (F.col(c), None) for c in ("Month", "Occupation", "Payment_Behaviour")}
     return label_codes(rows, cols).withColumn("code", F.col("code").cast("int"))
 
 
