@@ -16,3 +16,21 @@ Layout:
 """
 
 __all__ = ["session"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need not have it installed.
+
+    UDFs and ``mapInArrow`` functions defined here then run on executors whose
+    Python path does not include the package.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
