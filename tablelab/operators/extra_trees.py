@@ -1,0 +1,140 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006) grown level by level on Spark.
+
+MLlib has no extra-trees learner.  This one grows every tree of the ensemble
+at once, one depth level per round, as DataFrame jobs:
+
+1. per (tree, node): class counts and the range of every feature over the
+   node's rows (one aggregate);
+2. per node: ``k`` candidate features drawn by a seeded hash among the
+   features that are not constant in the node, and one threshold per
+   candidate drawn uniformly inside its range (expressions, no driver work);
+3. per (tree, node, candidate): class counts left of the threshold (one
+   aggregate over the exploded candidates); the candidate with the lowest
+   weighted Gini impurity becomes the split;
+4. rows move to the child node; nodes that are pure, too small or at the
+   depth limit become leaves holding their class counts.
+
+Every tree sees all training rows (no bootstrap).  Node ids are heap
+numbers (root 1, children 2n and 2n + 1).  The row-to-node state is
+checkpointed each round, so lineage stays one level long.  Prediction
+averages the leaf class distributions over the trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablelab.operators.features import unit_hash
+
+
+class ExtraTreesModel:
+    def __init__(self, splits: DataFrame, leaves: DataFrame, classes: int, max_depth: int, trees: int):
+        self.splits, self.leaves, self.classes, self.max_depth, self.trees = splits, leaves, classes, max_depth, trees
+
+    def transform(self, df: DataFrame, features_col: str = "features") -> DataFrame:
+        """Add ``prediction`` (the class with the largest mean leaf share over the trees)."""
+        rows = df.withColumn("__rid", F.monotonically_increasing_id()).withColumn(
+            "__x", vector_to_array(features_col)).checkpoint(eager=True)
+        base = rows.select("__rid", "__x")
+        state = base.select("__rid", "__x", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree"),
+                            F.lit(1).cast("long").alias("node"))
+        for _ in range(self.max_depth):
+            moved = state.join(self.splits, ["tree", "node"], "left")
+            go_right = F.element_at("__x", F.col("feat") + 1) > F.col("thr")
+            state = moved.select("__rid", "__x", "tree", F.when(F.col("feat").isNull(), F.col("node")).otherwise(
+                2 * F.col("node") + go_right.cast("long")).alias("node"))
+        leaf = state.join(self.leaves, ["tree", "node"])
+        share = F.transform("counts", lambda c: c / F.aggregate("counts", F.lit(0.0), lambda a, b: a + b))
+        per_row = leaf.select("__rid", share.alias("s")).groupBy("__rid").agg(
+            *[F.avg(F.col("s")[c]).alias(f"p{c}") for c in range(self.classes)])
+        scores = F.array(*[F.struct(F.col(f"p{c}").alias("p"), F.lit(-c).alias("neg")) for c in range(self.classes)])
+        pred = F.lit(-1) * F.array_max(scores)["neg"]
+        out = per_row.select("__rid", pred.cast("double").alias("prediction"))
+        return rows.join(out, "__rid").drop("__rid", "__x")
+
+
+class ExtraTreesClassifier:
+    """Extra-trees classifier over an assembled ``features`` vector and a 0-based ``label``."""
+
+    def __init__(self, feature_names: Sequence[str], trees: int = 100, max_depth: int = 8,
+                 max_features: int | None = None, min_split: int = 2, seed: int = 0,
+                 features_col: str = "features", label_col: str = "label"):
+        self.p = len(feature_names)
+        self.trees, self.max_depth, self.min_split, self.seed = trees, max_depth, min_split, seed
+        self.k = max_features or max(1, int(math.sqrt(self.p)))
+        self.features_col, self.label_col = features_col, label_col
+
+    def fit(self, train: DataFrame) -> ExtraTreesModel:
+        classes = int(train.agg(F.max(self.label_col)).first()[0]) + 1
+        rows = train.select(F.monotonically_increasing_id().alias("rid"),
+                            F.col(self.label_col).cast("int").alias("y"),
+                            vector_to_array(self.features_col).alias("x")).checkpoint(eager=True)
+        state = rows.select("rid", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree"),
+                            F.lit(1).cast("long").alias("node"))
+        splits_all, leaves_all = None, None
+        p, k = self.p, self.k
+        for level in range(self.max_depth + 1):
+            joined = state.join(rows, "rid")
+            stats = joined.groupBy("tree", "node").agg(
+                F.count(F.lit(1)).alias("n"),
+                *[F.count_if(F.col("y") == c).alias(f"c{c}") for c in range(classes)],
+                *[F.min(F.col("x")[j]).alias(f"lo{j}") for j in range(p)],
+                *[F.max(F.col("x")[j]).alias(f"hi{j}") for j in range(p)])
+            counts = F.array(*[F.col(f"c{c}").cast("double") for c in range(classes)])
+            nonzero = sum((F.when(F.col(f"c{c}") > 0, 1).otherwise(0) for c in range(classes)), F.lit(0))
+            varying = F.filter(F.array(*[F.when(F.col(f"hi{j}") > F.col(f"lo{j}"), F.lit(j)) for j in range(p)]),
+                               lambda v: v.isNotNull())
+            stats = stats.withColumn("counts", counts).withColumn("varying", varying)
+            is_leaf = (F.lit(level) >= self.max_depth) | (nonzero <= 1) | (F.col("n") < self.min_split) | \
+                      (F.size("varying") == 0)
+            stats = stats.withColumn("leaf", is_leaf).checkpoint(eager=True)
+            leaves = stats.where("leaf").select("tree", "node", "counts")
+            leaves_all = leaves if leaves_all is None else leaves_all.unionByName(leaves)
+            inner = stats.where(~F.col("leaf"))
+            # Candidate features: the k non-constant features with the smallest seeded hash.
+            ranked = F.array_sort(F.transform("varying", lambda j: F.struct(
+                F.xxhash64(F.lit(self.seed), "tree", "node", j).alias("h"), j.alias("j"))))
+            cand = inner.select("tree", "node", "n", "counts", *[f"lo{j}" for j in range(p)],
+                                *[f"hi{j}" for j in range(p)],
+                                F.posexplode(F.slice(ranked, 1, k)).alias("k", "c"))
+            lo = F.element_at(F.array(*[F.col(f"lo{j}") for j in range(p)]), F.col("c.j") + 1)
+            hi = F.element_at(F.array(*[F.col(f"hi{j}") for j in range(p)]), F.col("c.j") + 1)
+            u = unit_hash(self.seed + 1, "tree", "node", F.col("c.j"))
+            cand = cand.select("tree", "node", "n", "counts", "k", F.col("c.j").alias("feat"),
+                               (lo + u * (hi - lo)).alias("thr"))
+            cand = cand.checkpoint(eager=True)
+            if cand.isEmpty():
+                break
+            # Left class counts of every candidate.
+            ev = joined.join(cand.select("tree", "node", "k", "feat", "thr"), ["tree", "node"])
+            left = ev.where(F.element_at("x", F.col("feat") + 1) <= F.col("thr")).groupBy("tree", "node", "k").agg(
+                *[F.count_if(F.col("y") == c).alias(f"l{c}") for c in range(classes)])
+            sc = cand.join(left, ["tree", "node", "k"], "left").fillna(0)
+            nl = sum((F.col(f"l{c}") for c in range(classes)), F.lit(0)).cast("double")
+            nr = F.col("n") - nl
+
+            def gini(parts, total):
+                return F.lit(1.0) - sum((F.try_divide(x, total) ** 2 for x in parts), F.lit(0.0))
+
+            lparts = [F.col(f"l{c}").cast("double") for c in range(classes)]
+            rparts = [F.col("counts")[c] - F.col(f"l{c}") for c in range(classes)]
+            imp = (nl * F.coalesce(gini(lparts, nl), F.lit(0.0)) + nr * F.coalesce(gini(rparts, nr), F.lit(0.0)))
+            sc = sc.withColumn("imp", imp)
+            best = sc.groupBy("tree", "node").agg(F.min(F.struct("imp", "k", "feat", "thr")).alias("b"))
+            splits = best.select("tree", "node", F.col("b.feat").alias("feat"), F.col("b.thr").alias("thr"))
+            splits = splits.checkpoint(eager=True)
+            splits_all = splits if splits_all is None else splits_all.unionByName(splits)
+            moved = state.join(splits, ["tree", "node"]).join(rows, "rid")
+            go_right = F.element_at("x", F.col("feat") + 1) > F.col("thr")
+            state = moved.select("rid", "tree", (2 * F.col("node") + go_right.cast("long")).alias("node"))
+            state = state.checkpoint(eager=True)
+        spark = train.sparkSession
+        if splits_all is None:
+            splits_all = spark.createDataFrame([], "tree int, node long, feat int, thr double")
+        return ExtraTreesModel(splits_all.checkpoint(eager=True), leaves_all.checkpoint(eager=True), classes,
+                               self.max_depth, self.trees)

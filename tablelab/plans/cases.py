@@ -216,3 +216,35 @@ UNION ALL
 SELECT country, CAST(last + INTERVAL (i) DAY AS DATE) AS date, true AS is_future
 FROM (SELECT country, max(date) AS last FROM t GROUP BY country), range(1, 8) AS s(i)
 """
+
+
+# Interval levels of the forecasts, as standard-normal quantiles: 95% for confirmed, 80% for deaths.
+FORECAST_LEVELS = {"confirmed": 1.959963984540054, "deaths": 1.2815515655446004}
+
+
+def forecast_frame(totals: DataFrame, periods: int = 7) -> DataFrame:
+    """Long (country, measure, date, y, is_future) over the observed and future dates."""
+    frame = future_frame(totals, periods)
+    values = totals.select("country", "date", F.inline(F.array(
+        F.struct(F.lit("confirmed").alias("measure"), F.col("confirmed").alias("y")),
+        F.struct(F.lit("deaths").alias("measure"), F.col("deaths").alias("y")))))
+    measures = frame.select("country", "date", "is_future",
+                            F.explode(F.array(F.lit("confirmed"), F.lit("deaths"))).alias("measure"))
+    return measures.join(values, ["country", "date", "measure"], "left")
+
+
+def _forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tablelab.operators.forecast import forecast
+    totals = daily_country_totals(spark, data_dir)
+    return forecast(forecast_frame(totals), ["country", "measure"], FORECAST_LEVELS, "measure")
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day forecast with bounds for every country's confirmed cases and deaths."""
+    return _forecast(spark, data_dir).select("country", "measure", "date", "is_future", "yhat", "yhat_lower",
+                                             "yhat_upper")
+
+
+def case_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and weekly parts of each forecast value (they add up to yhat)."""
+    return _forecast(spark, data_dir).select("country", "measure", "date", "trend", "weekly", "yhat")
