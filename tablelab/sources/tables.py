@@ -61,6 +61,15 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_glob(base_dir: str, name: str) -> str:
+    """A file-stream source path for table ``name``: a glob, since a stream source lists a folder.
+
+    Matches the table's own Parquet file or folder and any further files
+    ``name.parquet*`` appended beside it.
+    """
+    return os.path.join(base_dir, f"{name}.parquet*")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
     reader = spark.read
