@@ -139,3 +139,16 @@ SELECT user_id, coalesce(sum(coalesce(value, 0)) FILTER (WHERE counted), 0) AS t
        count(*) FILTER (WHERE counted) AS counted
 FROM c GROUP BY user_id
 """
+
+
+def event_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and event type: events, events with a value, and the value sum (all types in one pass)."""
+    ev = _events(spark, data_dir)
+    return ev.groupBy(F.to_date("ts").alias("day"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count("value").alias("valued"), F.sum("value").alias("value_sum"))
+
+
+EVENT_DAILY_TOTALS_SQL = """
+SELECT CAST(ts AS DATE) AS day, event_type, count(*) AS events, count(value) AS valued, sum(value) AS value_sum
+FROM events GROUP BY ALL
+"""

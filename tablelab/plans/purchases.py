@@ -310,3 +310,14 @@ PURCHASE_CORRELATIONS_PEARSON_SQL = "\nUNION ALL\n".join(
     f"CASE WHEN regr_sxx({a}, {b}) * regr_syy({a}, {b}) > 0 "
     f"THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS r FROM purchases"
     for a in NUMERIC for b in NUMERIC)
+
+
+def purchase_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines by gender and age band (NULL is its own value), the table behind a grouped bar chart."""
+    return _purchases(spark, data_dir).groupBy(F.col("Gender").alias("gender"), F.col("Age").alias("age")).agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+PURCHASE_CROSSTAB_SQL = """
+SELECT Gender AS gender, Age AS age, count(*) AS lines FROM purchases GROUP BY Gender, Age
+"""
