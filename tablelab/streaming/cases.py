@@ -65,3 +65,13 @@ def case_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     run_case_stream(spark, source, os.path.join(root, "target"), os.path.join(root, "late_reports"),
                     os.path.join(root, "checkpoint"))
     return read_case_target(spark, os.path.join(root, "target"))
+
+
+# After the whole feed is consumed the target equals the batch current-report table without its report count.
+def _case_stream_sql() -> str:
+    from tablelab.plans.cases import CURRENT_REPORTS_SQL
+    return f"""SELECT country, province, date, confirmed, deaths, recovered, lat, long, last_update
+FROM ({CURRENT_REPORTS_SQL})"""
+
+
+CASE_STREAM_CURRENT_SQL = _case_stream_sql()

@@ -41,3 +41,12 @@ def ratings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run_ratings_upsert(spark, stream_glob(data_dir, "movie_ratings"), os.path.join(root, "target"),
                        os.path.join(root, "checkpoint"))
     return read_ratings_target(spark, os.path.join(root, "target"))
+
+
+# After the whole feed is consumed the target equals the batch current-ratings table without versions.
+def _ratings_stream_sql() -> str:
+    from tablelab.plans.ratings import RATINGS_LATEST_SQL
+    return f"SELECT userId, movieId, rating, timestamp FROM ({RATINGS_LATEST_SQL})"
+
+
+RATINGS_STREAM_UPSERT_SQL = _ratings_stream_sql()

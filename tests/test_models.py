@@ -112,3 +112,25 @@ def test_recommender_beats_global_mean(spark, sf001):
     assert recs.predicted.between(1, 5).all()
     for _, g in recs.groupby("userId"):
         assert list(g.sort_values("rank").predicted) == sorted(g.predicted, reverse=True)
+
+
+def test_resize_and_flip_match_numpy(spark):
+    rng = np.random.default_rng(2)
+    img = rng.uniform(0, 1, 64)
+    df = spark.createDataFrame([(img.tolist(),)], "px array<double>")
+    out = df.select(embeddings.resize_pixels(F.col("px"), 8, 15).alias("r")).first().r
+    # Reference bilinear resampling with half-pixel centres and edge clamping.
+    src = img.reshape(8, 8)
+    want = np.zeros((15, 15))
+    for i in range(15):
+        for j in range(15):
+            y = min(max((i + 0.5) * 8 / 15 - 0.5, 0), 7)
+            x = min(max((j + 0.5) * 8 / 15 - 0.5, 0), 7)
+            y0, x0 = int(np.floor(y)), int(np.floor(x))
+            y1, x1 = min(y0 + 1, 7), min(x0 + 1, 7)
+            wy, wx = y - y0, x - x0
+            want[i, j] = ((1 - wy) * (1 - wx) * src[y0, x0] + (1 - wy) * wx * src[y0, x1]
+                          + wy * (1 - wx) * src[y1, x0] + wy * wx * src[y1, x1])
+    assert np.allclose(np.array(out).reshape(15, 15), want, atol=1e-12)
+    flipped = df.select(embeddings.flip_horizontal(F.col("px"), 8).alias("f")).first().f
+    assert np.allclose(np.array(flipped).reshape(8, 8), src[:, ::-1])

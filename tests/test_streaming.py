@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablelab.plans import cases, ratings
@@ -9,10 +10,9 @@ from tablelab.streaming import ratings as rating_stream
 
 def _split_feed(spark, df, folder, parts, order_col):
     """Write ``df`` as ``parts`` files in arrival order, one file per future micro-batch."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(order_col)))
     for p in range(1, parts + 1):
-        ranked.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("overwrite").parquet(
+        ranked.where(F.col("__part") == p).drop("__part", order_col).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(folder, f"batch{p}"))
     return [os.path.join(folder, f"batch{p}") for p in range(1, parts + 1)]
 
@@ -32,9 +32,7 @@ def test_rating_stream_matches_batch_after_restart(spark, sf001, tmp_path):
     feed = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
     # Arbitrary arrival order: by a hash, so late and early rows mix across batches.
     feed = feed.withColumn("__o", F.xxhash64("userId", "movieId", "timestamp", "rating"))
-    batches = _split_feed(spark, feed.drop("__o").withColumn("__o", F.xxhash64("userId", "timestamp")),
-                          str(tmp_path / "split"), 4, "__o")
-    batches = [b for b in batches]
+    batches = _split_feed(spark, feed, str(tmp_path / "split"), 4, "__o")
     src, target, ckpt = str(tmp_path / "src"), str(tmp_path / "target"), str(tmp_path / "ckpt")
     _stage(batches, src, 2)
     rating_stream.run_ratings_upsert(spark, src, target, ckpt, files_per_batch=1)
@@ -47,9 +45,8 @@ def test_rating_stream_matches_batch_after_restart(spark, sf001, tmp_path):
 
 
 def test_case_stream_matches_batch(spark, odd, tmp_path):
-    reports = spark.read.parquet(os.path.join(odd, "case_reports.parquet")).withColumn("__o", F.col("Last_Update"))
-    batches = _split_feed(spark, reports.drop("__o").withColumn("__o", F.col("Last_Update")),
-                          str(tmp_path / "split"), 3, "__o")
+    reports = spark.read.parquet(os.path.join(odd, "case_reports.parquet"))
+    batches = _split_feed(spark, reports.withColumn("__o", F.col("Last_Update")), str(tmp_path / "split"), 3, "__o")
     src = str(tmp_path / "src")
     _stage(batches, src, 3)
     case_stream.run_case_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "late"), str(tmp_path / "c"),
