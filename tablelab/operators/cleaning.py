@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import strip_ws
+from tablelab.operators.sequences import carry, join_carry, with_buckets
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -49,14 +50,25 @@ def null_counts(df: DataFrame) -> DataFrame:
     return rows.withColumn("has_nulls", F.col("null_count") > 0)
 
 
-def fill_gaps(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Forward fill, then backward fill of leading gaps, within each ``by`` group.
+def fill_gaps(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: Sequence[str],
+              buckets: int = 64) -> DataFrame:
+    """Forward fill, then backward fill of leading gaps, within each ``by`` group in ``order``.
 
-    Values never cross groups.  The window is partitioned by the entity key,
-    so its partitions are as small as one entity's history.
+    Values never cross groups.  Rows are cut into range buckets over
+    (by, order) so one large group is spread over many tasks; inside a bucket
+    the fills are windows over (bucket, group), and across buckets the last
+    (or first) non-null value of the group's neighbouring buckets is carried
+    in from a per-bucket summary.  ``order`` columns sort ascending, NULLs last.
     """
-    back = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy(*by).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(back), F.first(c, ignorenulls=True).over(ahead))
-              for c in cols}
-    return df.withColumns(filled)
+    b = with_buckets(df, [*by, *order], buckets)
+    values = {c: F.col(c) for c in cols}
+    b = join_carry(b, carry(b, list(by), values, forward=True), list(by))
+    b = b.withColumnsRenamed({f"__c_{c}": f"__f_{c}" for c in cols})
+    b = join_carry(b, carry(b, list(by), values, forward=False), list(by))
+    w = Window.partitionBy("__b", *by).orderBy("__k")
+    back = w.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = w.rowsBetween(0, Window.unboundedFollowing)
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(back), F.col(f"__f_{c}"),
+                            F.first(c, ignorenulls=True).over(ahead), F.col(f"__c_{c}")) for c in cols}
+    out = b.withColumns(filled)
+    return out.drop("__b", "__k", *[f"__f_{c}" for c in cols], *[f"__c_{c}" for c in cols])

@@ -95,8 +95,7 @@ def credit_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_by_customer(typed: DataFrame) -> DataFrame:
     """Per-customer forward then backward fill of the gappy columns, in month order."""
-    order = [F.col("month_no").asc_nulls_last(), F.col("ID").asc()]
-    return fill_gaps(typed, FILLED_COLUMNS, ["Customer_ID"], order).select(*TYPED_COLUMNS)
+    return fill_gaps(typed, FILLED_COLUMNS, ["Customer_ID"], ["month_no", "ID"]).select(*TYPED_COLUMNS)
 
 
 def credit_fill_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:

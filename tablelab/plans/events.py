@@ -1,8 +1,9 @@
 """Event logs: funnels, adjacent pairs, spans and JSON properties, per user in time order.
 
-Per-user sequences are windows partitioned by ``user_id`` and ordered by
-(ts, event_id); all of a user's events meet in one task, and every window in
-a job shares that partitioning, so a job needs one shuffle.
+Per-user sequences are ordered by (ts, event_id).  None of the jobs gathers
+all of a user's events in one task: funnels are grouped minima and joins,
+and the order-dependent scans run over range buckets with carried state
+(``tablelab.operators.sequences``).
 """
 
 from __future__ import annotations
@@ -10,45 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.sequences import carry, join_carry, sort_key, with_buckets
 from tablelab.sources.tables import read_table
 
 
-
-def _order():
-    """Per-user event order: time, then event id."""
-    return [F.col("ts").asc_nulls_last(), F.col("event_id").asc()]
-
-
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "events")
 
 
+def _keyed(events: DataFrame) -> DataFrame:
+    """Events with ``__k``: their per-user position as a NULL-free sort struct (ts NULLs last, then event_id)."""
+    types = {f.name: f.dataType.simpleString() for f in events.schema.fields}
+    return events.withColumn("__k", sort_key(["ts", "event_id"], types))
+
+
 def funnel(events: DataFrame, steps: list[str]) -> DataFrame:
     """How far each user gets through ``steps`` in order, other events allowed in between.
 
     Step k is the first event of type ``steps[k]`` strictly after step k-1 in
-    (ts, event_id) order.  Events are numbered once per user; each step is a
-    whole-partition ``min`` of the position over the rows eligible after the
-    previous step, all over the same partitioning (one shuffle).
+    (ts, event_id) order.  Each step is a grouped ``min`` of the position
+    (partially aggregated before the shuffle) over the user's events that come
+    after the previous step, found by joining the events to the per-user step
+    table; adaptive execution splits the join for a user with very many events.
     """
-    part = Window.partitionBy("user_id")
-    df = events.select("user_id", "event_type", "ts",
-                       F.row_number().over(part.orderBy(*_order())).alias("__pos"))
+    def join_user(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        # A NULL user_id is a user of its own, so users match null-safely.
+        r = right.withColumnRenamed("user_id", "__u")
+        return left.join(r, left["user_id"].eqNullSafe(r["__u"]), how).drop("__u")
+
+    ev = _keyed(events).select("user_id", "event_type", "ts", "__k")
+    users = ev.select("user_id").distinct()
+    reached = users
     prev = None
-    names = []
     for k, step in enumerate(steps):
-        cond = F.col("event_type") == step
+        cand = ev.where(F.col("event_type") == step)
         if prev is not None:
-            cond = cond & (F.col("__pos") > F.col(prev))
-        name = f"__s{k}"
-        df = df.withColumn(name, F.min(F.when(cond, F.col("__pos"))).over(part))
-        prev = name
-        names.append(name)
-    per_user = df.groupBy("user_id").agg(
-        *[F.max(F.when(F.col("__pos") == F.col(n), F.col("ts"))).alias(f"{s}_ts") for n, s in zip(names, steps)],
-        *[F.first(n).alias(n) for n in names])
-    reached = sum((F.col(n).isNotNull().cast("int") for n in names), F.lit(0))
-    return per_user.select("user_id", reached.cast("int").alias("reached"), *[f"{s}_ts" for s in steps])
+            cand = join_user(cand, prev).where(F.col("__k") > F.col("__prev"))
+        found = cand.groupBy("user_id").agg(F.min(F.struct("__k", "ts")).alias("__s"))
+        prev = found.select("user_id", F.col("__s.__k").alias("__prev"))
+        reached = join_user(reached, found.select("user_id", F.col("__s.ts").alias(f"{step}_ts"),
+                                                  F.lit(1).alias(f"__hit{k}")), "left")
+    depth = sum((F.coalesce(F.col(f"__hit{k}"), F.lit(0)) for k in range(len(steps))), F.lit(0))
+    return reached.select("user_id", depth.cast("int").alias("reached"), *[f"{s}_ts" for s in steps])
 
 
 def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +61,21 @@ def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacent_pairs(events: DataFrame, first: str, second: str) -> DataFrame:
-    """Per user, how often ``first`` is immediately followed by ``second``."""
-    w = Window.partitionBy("user_id").orderBy(*_order())
-    flagged = events.select("user_id", ((F.lag("event_type").over(w) == first) &
-                                        (F.col("event_type") == second)).alias("hit"))
-    per = flagged.groupBy("user_id").agg(F.count_if(F.col("hit")).alias("pairs"))
+    """Per user, how often ``first`` is immediately followed by ``second``.
+
+    Rows are cut into range buckets over (user, ts, event_id); the previous
+    event is a ``lag`` inside the bucket, or for a bucket's first row of a
+    user, the last event of that user in the earlier buckets (a carried,
+    broadcast summary).  A user with a large share of the events is spread
+    over many buckets.
+    """
+    b = with_buckets(events, ["user_id", "ts", "event_id"])
+    row = F.struct(F.col("event_type").alias("t"))
+    b = join_carry(b, carry(b, ["user_id"], {"row": row}), ["user_id"])
+    w = Window.partitionBy("__b", "user_id").orderBy("__k")
+    prev = F.coalesce(F.lag(row).over(w), F.col("__c_row"))
+    flagged = b.select("user_id", ((prev["t"] == first) & (F.col("event_type") == second)).alias("hit"))
+    per = flagged.groupBy("user_id").agg(F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("pairs"))
     return per.withColumn("adjacent", F.col("pairs") > 0)
 
 
@@ -74,12 +88,17 @@ def sum_outside_spans(events: DataFrame, start: str = "error", stop: str = "sign
     """Per user, total value and number of events outside start-to-stop spans.
 
     A span is open exactly when the last marker (start or stop) before an
-    event is a start, so the state is one ``last(..., ignorenulls)`` over the
-    preceding rows; starts themselves never count.
+    event is a start, so the state is the last non-null marker before each
+    row: inside a range bucket a ``last(..., ignorenulls)`` window, across
+    buckets the carried last marker of the user's earlier buckets.  Starts
+    themselves never count.
     """
-    w = Window.partitionBy("user_id").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, -1)
     marker = F.when(F.col("event_type").isin(start, stop), F.col("event_type"))
-    state = events.withColumn("__open", F.coalesce(F.last(marker, ignorenulls=True).over(w) == start, F.lit(False)))
+    b = with_buckets(events, ["user_id", "ts", "event_id"])
+    b = join_carry(b, carry(b, ["user_id"], {"m": marker}), ["user_id"])
+    w = Window.partitionBy("__b", "user_id").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
+    last_marker = F.coalesce(F.last(marker, ignorenulls=True).over(w), F.col("__c_m"))
+    state = b.withColumn("__open", F.coalesce(last_marker == start, F.lit(False)))
     counted = (~F.col("__open")) & F.coalesce(F.col("event_type") != start, F.lit(True))
     return state.groupBy("user_id").agg(
         F.coalesce(F.sum(F.when(counted, F.coalesce(F.col("value"), F.lit(0.0)))), F.lit(0.0)).alias("total"),
