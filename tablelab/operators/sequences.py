@@ -1,9 +1,10 @@
 """Ordered scans per key that stay balanced when one key holds a large share of the rows.
 
-A window partitioned by the key puts every row of a key in one task.  Here
-rows are cut into range buckets over the composite order (key, order), with
-bucket boundaries sampled once and frozen into the plan as literals, so a hot
-key is spread over many buckets.  Work inside a bucket is a window over
+A window partitioned by the key puts every row of a key in one task.  That
+is the plan while the largest key stays below ``MAX_GROUP_ROWS`` (checked
+with one aggregate); beyond it, rows are cut into range buckets over the composite order (key, order) and
+the assignment is checkpointed once, so a hot key is spread over many
+buckets.  Work inside a bucket is a window over
 (bucket, key); what a bucket needs from earlier buckets of the same key (the
 last value seen) comes from a per-bucket summary of at most ``buckets`` rows,
 which is broadcast.  A key's buckets are contiguous, so the carry is one
@@ -30,34 +31,35 @@ def sort_key(cols: Sequence[str], types: dict[str, str]) -> Column:
     return F.struct(*fields)
 
 
-def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int = 64, sample_rows: int = 200,
-                 seed: int = 17) -> DataFrame:
-    """Add ``__b``: the range bucket of each row in (cols) order, boundaries sampled once.
+# Largest key (in rows) that an ordered scan keeps in a single window partition.
+MAX_GROUP_ROWS = 2_000_000
 
-    The sample (about ``buckets * sample_rows`` sort keys) is the only data
-    that reaches the driver; the chosen boundaries become literals, so every
-    later use of the bucket column sees the same buckets.
+
+def largest_group(df: DataFrame, key: Sequence[str]) -> int:
+    """Rows of the most frequent key (one map-side-combined aggregate)."""
+    top = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    return int(top or 0)
+
+
+def split_needed(df: DataFrame, key: Sequence[str], max_group_rows: int | None) -> bool:
+    """Whether some key is too large for one window partition and the bucketed scan must be used."""
+    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    return largest_group(df, key) > limit
+
+
+def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Range-partition rows by ``cols`` (ascending, NULLs last) and tag each with its bucket ``__b``.
+
+    Spark samples the range boundaries once; the result is checkpointed to the
+    session's checkpoint folder straight away, so every later use of the
+    bucket column reads the same assignment (and the upstream plan runs once).
+    ``__k`` is a NULL-free struct with the same order, for windows and
+    summaries inside and across buckets.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    key = sort_key(cols, types)
-    keyed = df.withColumn("__k", key)
-    total = df.count()
-    if total == 0:
-        return keyed.withColumn("__b", F.lit(0))
-    fraction = min(1.0, buckets * sample_rows / total)
-    sample = sorted(tuple(r["__k"]) for r in keyed.select("__k").sample(fraction=fraction, seed=seed).collect())
-    cuts = []
-    for i in range(1, buckets):
-        if sample:
-            cut = sample[min(len(sample) - 1, i * len(sample) // buckets)]
-            if not cuts or cut != cuts[-1]:
-                cuts.append(cut)
-    kfields = keyed.schema["__k"].dataType.fields
-    bucket = F.lit(0)
-    for cut in cuts:
-        lit = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, kfields)])
-        bucket = bucket + F.when(F.col("__k") > lit, 1).otherwise(0)
-    return keyed.withColumn("__b", bucket.cast("int"))
+    keyed = df.withColumn("__k", sort_key(cols, types))
+    parted = keyed.repartitionByRange(buckets, *[F.col(c).asc_nulls_last() for c in cols])
+    return parted.withColumn("__b", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def carry(bucketed: DataFrame, key: Sequence[str], values: dict[str, Column], forward: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelab.operators.sequences import carry, join_carry, sort_key, with_buckets
+from tablelab.operators.sequences import carry, join_carry, sort_key, split_needed, with_buckets
 from tablelab.sources.tables import read_table
 
 
@@ -60,20 +60,25 @@ def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(_events(spark, data_dir), ["view", "click", "purchase"])
 
 
-def adjacent_pairs(events: DataFrame, first: str, second: str) -> DataFrame:
+def adjacent_pairs(events: DataFrame, first: str, second: str, max_group_rows: int | None = None) -> DataFrame:
     """Per user, how often ``first`` is immediately followed by ``second``.
 
     Rows are cut into range buckets over (user, ts, event_id); the previous
     event is a ``lag`` inside the bucket, or for a bucket's first row of a
     user, the last event of that user in the earlier buckets (a carried,
     broadcast summary).  A user with a large share of the events is spread
-    over many buckets.
+    over many buckets; while every user is small enough for one task, a plain
+    per-user window is used.
     """
-    b = with_buckets(events, ["user_id", "ts", "event_id"])
     row = F.struct(F.col("event_type").alias("t"))
-    b = join_carry(b, carry(b, ["user_id"], {"row": row}), ["user_id"])
-    w = Window.partitionBy("__b", "user_id").orderBy("__k")
-    prev = F.coalesce(F.lag(row).over(w), F.col("__c_row"))
+    if split_needed(events, ["user_id"], max_group_rows):
+        b = with_buckets(events, ["user_id", "ts", "event_id"])
+        b = join_carry(b, carry(b, ["user_id"], {"row": row}), ["user_id"])
+        w = Window.partitionBy("__b", "user_id").orderBy("__k")
+        prev = F.coalesce(F.lag(row).over(w), F.col("__c_row"))
+    else:
+        b = _keyed(events)
+        prev = F.lag(row).over(Window.partitionBy("user_id").orderBy("__k"))
     flagged = b.select("user_id", ((prev["t"] == first) & (F.col("event_type") == second)).alias("hit"))
     per = flagged.groupBy("user_id").agg(F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("pairs"))
     return per.withColumn("adjacent", F.col("pairs") > 0)
@@ -84,7 +89,8 @@ def event_adjacent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacent_pairs(_events(spark, data_dir), "click", "purchase")
 
 
-def sum_outside_spans(events: DataFrame, start: str = "error", stop: str = "signup") -> DataFrame:
+def sum_outside_spans(events: DataFrame, start: str = "error", stop: str = "signup",
+                      max_group_rows: int | None = None) -> DataFrame:
     """Per user, total value and number of events outside start-to-stop spans.
 
     A span is open exactly when the last marker (start or stop) before an
@@ -94,10 +100,15 @@ def sum_outside_spans(events: DataFrame, start: str = "error", stop: str = "sign
     themselves never count.
     """
     marker = F.when(F.col("event_type").isin(start, stop), F.col("event_type"))
-    b = with_buckets(events, ["user_id", "ts", "event_id"])
-    b = join_carry(b, carry(b, ["user_id"], {"m": marker}), ["user_id"])
-    w = Window.partitionBy("__b", "user_id").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
-    last_marker = F.coalesce(F.last(marker, ignorenulls=True).over(w), F.col("__c_m"))
+    if split_needed(events, ["user_id"], max_group_rows):
+        b = with_buckets(events, ["user_id", "ts", "event_id"])
+        b = join_carry(b, carry(b, ["user_id"], {"m": marker}), ["user_id"])
+        w = Window.partitionBy("__b", "user_id").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
+        last_marker = F.coalesce(F.last(marker, ignorenulls=True).over(w), F.col("__c_m"))
+    else:
+        b = _keyed(events)
+        w = Window.partitionBy("user_id").orderBy("__k").rowsBetween(Window.unboundedPreceding, -1)
+        last_marker = F.last(marker, ignorenulls=True).over(w)
     state = b.withColumn("__open", F.coalesce(last_marker == start, F.lit(False)))
     counted = (~F.col("__open")) & F.coalesce(F.col("event_type") != start, F.lit(True))
     return state.groupBy("user_id").agg(
