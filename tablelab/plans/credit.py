@@ -15,6 +15,7 @@ from tablelab.functions.text import strip_ws
 from tablelab.operators.cleaning import fill_gaps, null_counts, null_if_in, recode, to_number
 from tablelab.operators.features import label_codes, split_exact
 from tablelab.operators.stats import vif_table
+from tablelab.session import ensure_checkpoint_dir
 from tablelab.sources.tables import SCHEMAS, read_table, write_table
 
 # Calendar months of the bureau feed, numbered from 1.
@@ -103,6 +104,12 @@ def credit_fill_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_by_customer(credit_records_typed(spark, data_dir))
 
 
+def filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled table, checkpointed, for jobs that read it more than once."""
+    ensure_checkpoint_dir(spark)
+    return credit_fill_by_customer(spark, data_dir).checkpoint(eager=True)
+
+
 def write_cleaned(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Write the typed and the filled tables under ``out_dir``; return row and copy counts."""
     raw = read_table(spark, data_dir, "credit_records")
@@ -135,14 +142,14 @@ def age_iqr_trim(filled: DataFrame, k: float = 1.5) -> DataFrame:
 
 def credit_age_iqr_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled records with Age inside the 1.5 IQR fences."""
-    return age_iqr_trim(credit_fill_by_customer(spark, data_dir))
+    return age_iqr_trim(filled_table(spark, data_dir))
 
 
 def credit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted-order codes of Month, Occupation and Payment_Behaviour."""
     raw = read_table(spark, data_dir, "credit_records")
     months = distinct_records(raw).select("ID", "Month")
-    rows = credit_fill_by_customer(spark, data_dir).join(months, "ID")
+    rows = filled_table(spark, data_dir).join(months, "ID")
     cols = {c: (F.col(c), None) for c in ("Month", "Occupation", "Payment_Behaviour")}
     return label_codes(rows, cols).withColumn("code", F.col("code").cast("int"))
 
@@ -203,7 +210,7 @@ def stratified_split(filled: DataFrame, test_fraction: float = 0.2, seed: int =
 
 def credit_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: rows, test rows and train rows of the stratified 80/20 split."""
-    split = stratified_split(credit_fill_by_customer(spark, data_dir))
+    split = stratified_split(filled_table(spark, data_dir))
     return split.groupBy("credit_score").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
@@ -218,7 +225,12 @@ def write_split_labels(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def credit_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred variance inflation factor per numeric feature, and whether it stays below 5."""
-    filled = credit_fill_by_customer(spark, data_dir)
+    return vif_of(credit_fill_by_customer(spark, data_dir))
+
+
+def vif_of(filled: DataFrame) -> DataFrame:
+    """VIF screen over a filled credit table (one Gram-matrix aggregate)."""
+    spark = filled.sparkSession
     rows = vif_table(filled, VIF_FEATURES)
     out = spark.createDataFrame(rows, "feature string, vif double")
     return out.withColumn("keep", F.coalesce(F.col("vif") < 5, F.lit(False)))
