@@ -71,3 +71,38 @@ def global_row_number(df: DataFrame, order: Sequence[str], out_col: str = "row_n
     numbered = keyed.join(F.broadcast(offsets.select("__bucket", "__offset")), "__bucket")
     return numbered.withColumn(out_col, F.row_number().over(within) + F.col("__offset")).drop(
         "__bucket", "__offset")
+
+
+def select_at(df: DataFrame, positions: Sequence[int] | slice) -> DataFrame:
+    """Columns by zero-based position: a list (negative positions count from the end) or a slice."""
+    names = df.columns
+    chosen = names[positions] if isinstance(positions, slice) else [names[p] for p in positions]
+    return df.select(*[F.col(f"`{c}`") for c in chosen])
+
+
+def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """The numeric columns, without the excluded ones (for example the target)."""
+    from pyspark.sql.types import NumericType
+    keep = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def slice_rows(df: DataFrame, order: Sequence[Column], start: int, stop: int) -> DataFrame:
+    """Rows ``start`` (inclusive) to ``stop`` (exclusive) of ``order``, zero-based; needs a unique order."""
+    return df.orderBy(*order).offset(start).limit(max(stop - start, 0))
+
+
+def tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
+    """The last ``n`` rows in ascending ``order``, returned in that order (a reverse top-k, no driver collect)."""
+    reverse = [F.col(c).desc_nulls_first() for c in order]
+    return df.orderBy(*reverse).limit(n).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+
+
+def sample_n(df: DataFrame, n: int, key: Sequence[str], seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows (or all, if fewer) without replacement, chosen by an md5 of seed and key.
+
+    The choice depends only on the key values, not on partitioning, and is a
+    top-``n`` (each task keeps at most ``n`` candidates).
+    """
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in key]))
+    return df.orderBy(h, *key).limit(n)
