@@ -1,0 +1,30 @@
+"""Applying a user's Python function to a column, batch by batch.
+
+Prefer a Column expression; when the logic needs Python, ``apply`` wraps the
+function as an Arrow-batched pandas UDF, so it runs once per batch of rows
+rather than once per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+
+def apply(col: Column, fn: Callable, return_type: str, vectorized: bool = False) -> Column:
+    """Map ``fn`` over ``col``.
+
+    With ``vectorized`` the function receives and returns a pandas Series
+    (one call per Arrow batch); otherwise it receives one value and is mapped
+    over each batch with ``Series.map`` (NULLs stay NULL without calling it).
+    """
+    if vectorized:
+        return pandas_udf(fn, return_type)(col)
+
+    def per_batch(values: pd.Series) -> pd.Series:
+        return values.map(fn, na_action="ignore")
+
+    return pandas_udf(per_batch, return_type)(col)
