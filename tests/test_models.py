@@ -134,3 +134,11 @@ def test_resize_and_flip_match_numpy(spark):
     assert np.allclose(np.array(out).reshape(15, 15), want, atol=1e-12)
     flipped = df.select(embeddings.flip_horizontal(F.col("px"), 8).alias("f")).first().f
     assert np.allclose(np.array(flipped).reshape(8, 8), src[:, ::-1])
+
+
+def test_confusion_matrix_cells(spark, sf001):
+    cm = credit_models.credit_confusion_matrix(spark, sf001).toPandas()
+    table, _, _ = credit_models.prepared(spark, sf001)
+    test_rows = table.where("is_test").count()
+    for _, g in cm.groupby("model"):
+        assert len(g) == 9 and g.rows.sum() == test_rows
