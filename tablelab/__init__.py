@@ -1,6 +1,6 @@
 """tablelab: everyday data-science jobs on large tables, written for Spark.
 
-The package turns the usual notebook work -- loading and cleaning tables,
+The package turns everyday data-science work -- loading and cleaning tables,
 relational questions, profiling, hypothesis tests, feature preparation,
 model training and evaluation, clustering, recommendation, forecasting and
 extraction from stored web pages -- into DataFrame jobs that Catalyst can

@@ -119,7 +119,7 @@ def test_resize_and_flip_match_numpy(spark):
     img = rng.uniform(0, 1, 64)
     df = spark.createDataFrame([(img.tolist(),)], "px array<double>")
     out = df.select(embeddings.resize_pixels(F.col("px"), 8, 15).alias("r")).first().r
-    # Reference bilinear resampling with half-pixel centres and edge clamping.
+    # Direct bilinear resampling with half-pixel centres and edge clamping.
     src = img.reshape(8, 8)
     want = np.zeros((15, 15))
     for i in range(15):
