@@ -37,7 +37,8 @@ MAX_GROUP_ROWS = 2_000_000
 
 def largest_group(df: DataFrame, key: Sequence[str]) -> int:
     """Rows of the most frequent key (one map-side-combined aggregate)."""
-    top = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    # Only the key is selected, so column pruning keeps the upstream work to what the key needs.
+    top = df.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
     return int(top or 0)
 
 
