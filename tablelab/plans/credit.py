@@ -323,3 +323,14 @@ c AS (SELECT Customer_ID, regexp_replace(regexp_replace(item, '^\\s+|\\s+$', '',
 SELECT loan_type, count(*) AS mentions, count(DISTINCT Customer_ID) AS customers
 FROM c WHERE loan_type <> '' GROUP BY loan_type
 """
+
+
+_DESCRIBED = [c for c in TYPED_COLUMNS if c not in DESCRIBE_EXCLUDED and c not in
+              ("ID", "Customer_ID", "Occupation", "Payment_Behaviour")]
+
+CREDIT_DESCRIBE_SQL = f"WITH {_TYPED_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM typed"
+    for c in _DESCRIBED)

@@ -68,3 +68,9 @@ def test_write_cleaned(spark, odd, tmp_path):
     counts = credit.write_cleaned(spark, odd, str(tmp_path))
     assert counts["resent_copies_removed"] > 0
     assert spark.read.parquet(str(tmp_path / "credit_filled")).count() == counts["rows"]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_describe_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(credit.credit_describe(spark, data_dir), credit.CREDIT_DESCRIBE_SQL, data_dir, rel=1e-7)
