@@ -114,3 +114,9 @@ def test_model_ranking_ties_follow_declared_order(spark, sf001):
         part = part.sort_values("rank")
         assert part.best.sum() == 1 and list(part["rank"]) == list(range(1, len(part) + 1))
         assert part.value.is_monotonic_decreasing
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_text_profile_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(documents.document_text_profile(spark, data_dir), documents.DOCUMENT_TEXT_PROFILE_SQL, data_dir)
