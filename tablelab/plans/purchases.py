@@ -321,3 +321,13 @@ def purchase_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_CROSSTAB_SQL = """
 SELECT Gender AS gender, Age AS age, count(*) AS lines FROM purchases GROUP BY Gender, Age
 """
+
+PURCHASE_CORRELATIONS_SPEARMAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'spearman' AS method, '{a}' AS a, '{b}' AS b, count(*) AS n, "
+    f"CASE WHEN var_pop(ra) > 0 AND var_pop(rb) > 0 THEN corr(ra, rb) END AS r FROM ("
+    f"SELECT rank() OVER (ORDER BY {a}) + (count(*) OVER (PARTITION BY {a}) - 1) / 2.0 AS ra, "
+    f"rank() OVER (ORDER BY {b}) + (count(*) OVER (PARTITION BY {b}) - 1) / 2.0 AS rb "
+    f"FROM purchases WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
+    for a in NUMERIC for b in NUMERIC)
+
+PURCHASE_CORRELATIONS_SQL = PURCHASE_CORRELATIONS_PEARSON_SQL + "\nUNION ALL\n" + PURCHASE_CORRELATIONS_SPEARMAN_SQL

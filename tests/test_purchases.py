@@ -152,3 +152,10 @@ def test_kendall_and_most_correlated(spark, sf001):
     pear = [r for r in purchases.purchase_correlations(spark, sf001).collect()
             if r.method == "pearson" and r.a == "Purchase" and r.b != "Purchase" and r.r is not None]
     assert len(best) == 1 and math.isclose(best[0].abs_r, max(abs(r.r) for r in pear))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_correlations_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(purchases.purchase_correlations(spark, data_dir), purchases.PURCHASE_CORRELATIONS_SQL,
+                     data_dir, rel=1e-8)
