@@ -331,3 +331,9 @@ PURCHASE_CORRELATIONS_SPEARMAN_SQL = "\nUNION ALL\n".join(
     for a in NUMERIC for b in NUMERIC)
 
 PURCHASE_CORRELATIONS_SQL = PURCHASE_CORRELATIONS_PEARSON_SQL + "\nUNION ALL\n" + PURCHASE_CORRELATIONS_SPEARMAN_SQL
+
+PURCHASE_MOST_CORRELATED_SQL = f"""
+SELECT b, r, abs(r) AS abs_r FROM ({PURCHASE_CORRELATIONS_PEARSON_SQL})
+WHERE a = 'Purchase' AND b <> 'Purchase' AND r IS NOT NULL
+ORDER BY abs(r) DESC, b LIMIT 1
+"""
