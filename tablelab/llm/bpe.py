@@ -33,7 +33,7 @@ ODD_SPACE = r" \s| $|\0"
 
 BLOCK = 1 << 16  # characters read at a time
 LONG = 256  # bytes; longer pieces go through the window
-CACHED = 800_000  # words remembered per task
+CACHED = 300_000  # words remembered per task
 
 
 def byte_characters() -> dict[str, int]:
@@ -231,12 +231,12 @@ class Decoder:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a (key, text or tokens) batch of some 8 million values, so that long texts don't pile up."""
+    """Parts of a (key, text or tokens) batch of about a million values, so that long texts don't pile up."""
     column, start, size = batch.column(1), 0, 0
     lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     for i, length in enumerate(lengths.fill_null(0).to_pylist(), 1):
         size += length
-        if size >= 8_000_000 or i == batch.num_rows:
+        if size >= 1_000_000 or i == batch.num_rows:
             yield batch.slice(start, i - start)
             start, size = i, 0
 
