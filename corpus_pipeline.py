@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm import bpe, decontaminate, line_dedup, near_duplicates, toxicity
+from tablelab.llm.frames import labelled_texts
 from tablelab.session import scratch_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the labelled ones doesn't find toxic."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn(labelled_texts(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "toxic"))
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
 
 

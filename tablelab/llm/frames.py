@@ -30,3 +30,17 @@ def unpacked(frame: DataFrame, docs: DataFrame, id_col: str, text_col: str, resu
     place = {id_col: F.col("doc_id"), text_col: F.col("text")}
     kept = [place.get(c, F.col("extra")[c]).alias(c) for c in docs.columns if c not in results]
     return frame.select(*kept, *results)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id",
+                   text_col: str = "text", max_rows: int = 30_000) -> DataFrame:
+    """(text, label) of about ``max_rows`` labelled documents, drawn by a hash of the id.
+
+    The draw comes before the join, so the labels are few enough to send to
+    every task and no text is shuffled.
+    """
+    labels = labels.select(named(id_col).alias("labelled"), named(label_col).alias("label")).dropna()
+    share = min(1.0, max_rows / max(labels.count(), 1))
+    drawn = labels.where(F.pmod(F.xxhash64("labelled", F.lit("draw")), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select(named(id_col).alias("labelled"), named(text_col).alias("text"))
+    return texts.join(F.broadcast(drawn), "labelled").select("text", "label")

@@ -77,8 +77,8 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
     """Build both dictionaries and the calibration from labelled rows.
 
     A third of the texts, chosen by hash, is for the dictionaries and the rest
-    for the calibration.  Either uses a bounded sample: ``max_blocks`` blocks
-    of 1,000 characters for each label, and about ``max_rows`` rows.  Rows
+    for the calibration.  Either uses a bounded sample: about
+    ``max_blocks`` blocks of 1,000 characters for each label, and ``max_rows`` rows.  Rows
     without a label or text are left out.  Without rows of both labels every
     score is 0.5.
     """
@@ -88,8 +88,9 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
     dictionaries = []
     for label in (1, 0):
         blocks = (rows.where((F.col("label") == label) & (F.col("draw") < 1_000_000)).select("text", at)
-                  .select(F.substring("text", F.col("at"), F.lit(BLOCK)).alias("block"))
-                  .orderBy(F.xxhash64("block"), "block").limit(max_blocks).collect())
+                  .select(F.substring("text", F.col("at"), F.lit(BLOCK)).alias("block")))
+        share = int(1_000_000 * min(1.0, max_blocks / max(blocks.count(), 1)))
+        blocks = sorted(blocks.where(F.pmod(F.xxhash64("block"), F.lit(1_000_000)) < share).collect())
         dictionaries.append(build_dictionary([r.block.encode() for r in blocks], dictionary_bytes))
     if not all(dictionaries):
         return Model(b"", b"", 0.0, 0.0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm import (bpe, decontaminate, line_dedup, long_repeats, near_duplicates, quality, sentence_spans,
                           sharding, toxicity, vector_search)
+from tablelab.llm.frames import labelled_texts
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def document_tokens_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled(spark: SparkSession, data_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
     """Texts with their label, without those whose id falls in the held-out fold."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(_fold(folds) != held_out)
-    return _texts(spark, data_dir).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+    return labelled_texts(_texts(spark, data_dir), labels, label)
 
 
 def _fold(folds: int) -> Column:
