@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.operators.features import unit_hash
-
 
 def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """1-based equal-width bin of ``x`` in [lo, hi]; the maximum falls in the last bin, a constant in bin 1."""
@@ -71,54 +71,37 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 2
     return dens.select(*by, F.col("point").cast("int"), "x", (F.col("__k") * norm).alias("density"))
 
 
-def _poisson1(u: Column) -> Column:
-    """Inverse CDF of a Poisson(1) variable at uniform ``u`` (exact to 1e-12)."""
-    cdf, term, k = [], math.exp(-1.0), 0
-    total = 0.0
-    while total < 1 - 1e-12 and k < 20:
-        total += term
-        cdf.append(total)
-        k += 1
-        term = term / k
-    expr = F.lit(len(cdf))
-    for i in reversed(range(len(cdf))):
-        expr = F.when(u < F.lit(cdf[i]), F.lit(i)).otherwise(expr)
-    return expr
-
-
 def bootstrap_mean_interval(df: DataFrame, value: str, by: Sequence[str],
-                            replicates: int = 1000, level: float = 0.95, seed: int = 7,
-                            exact_units: int = 30) -> DataFrame:
+                            replicates: int = 1000, level: float = 0.95, seed: int = 7) -> DataFrame:
     """Group means with a bootstrap percentile interval (Poisson bootstrap).
 
     Rows are first collapsed to (group, value, count c).  In every replicate a
-    value drawn c times gets the weight Poisson(c): as the sum of c unit
-    Poisson(1) draws while c <= ``exact_units``, else by the normal
-    approximation.  Draws come from a seeded hash of (group, value, unit,
-    replicate), so a re-run task draws the same weights.  Weighted sums are
-    partially aggregated per (group, replicate) before the shuffle; the work
+    value gets the weight Poisson(c), the sum of c draws of Poisson(1).  Draws
+    are seeded by a hash of (group, value), so a re-run task draws the same
+    weights.  Tasks return weighted sums per group and replicate; the work
     grows with the number of distinct values, not with the rows.
     """
     v = F.col(value).cast("double")
-    base = df.where(v.isNotNull()).groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
-    units = base.withColumn("__u", F.explode(F.sequence(F.lit(1), F.least(F.col("__c"), F.lit(exact_units)))))
-    reps = units.withColumn("__b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    key = [*by, "__v", "__u", "__b"]
-    u1 = F.lit(1.0) - unit_hash(seed, *key)
-    u2 = unit_hash(seed + 1, *key)
-    normal = F.sqrt(-2.0 * F.log(u1)) * F.cos(2 * math.pi * u2)
-    lam = F.col("__c").cast("double")
-    approx = F.greatest(F.lit(0.0), F.round(lam + F.sqrt(lam) * normal))
-    weight = F.when(F.col("__c") <= exact_units, _poisson1(unit_hash(seed, *key)).cast("double")).otherwise(approx)
-    reps = reps.withColumn("__w", weight)
-    sums = reps.groupBy(*by, "__b").agg(F.sum(F.col("__w") * F.col("__v")).alias("__sx"),
-                                        F.sum("__w").alias("__sw"))
+    counts = df.where(v.isNotNull()).groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    seeded = counts.withColumn("__seed", F.xxhash64(F.lit(seed), *by, "__v"))
+
+    def resample(batches):
+        for batch in batches:
+            for key, rows in batch.groupby(list(by), dropna=False):
+                sx, sw = np.zeros(replicates), np.zeros(replicates)
+                for x, c, s in zip(rows["__v"], rows["__c"], rows["__seed"]):
+                    weights = np.random.default_rng(s % (1 << 63)).poisson(c, replicates)
+                    sx += weights * x
+                    sw += weights
+                yield pd.DataFrame(dict(zip(by, key)) | {"__b": np.arange(replicates), "__sx": sx, "__sw": sw})
+
+    keys = ", ".join(f"`{c}` {seeded.schema[c].dataType.simpleString()}" for c in by)
+    sums = seeded.mapInPandas(resample, f"{keys}, __b int, __sx double, __sw double").groupBy(*by, "__b").agg(
+        F.sum("__sx").alias("__sx"), F.sum("__sw").alias("__sw"))
     means = sums.where(F.col("__sw") > 0).withColumn("__m", F.col("__sx") / F.col("__sw"))
     alpha = (1 - level) / 2
     bounds = means.groupBy(*by).agg(
         F.percentile("__m", F.array(F.lit(alpha), F.lit(1 - alpha))).alias("__q"))
     exact = df.where(v.isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"))
-    out = exact.join(bounds, list(by))
-    return out.select(*by, "n", "mean",
-                      F.least(F.col("__q")[0], F.col("mean")).alias("lower"),
-                      F.greatest(F.col("__q")[1], F.col("mean")).alias("upper"))
+    return exact.join(bounds, list(by)).select(
+        *by, "n", "mean", F.col("__q")[0].alias("lower"), F.col("__q")[1].alias("upper"))

@@ -122,8 +122,14 @@ def event_value_outside_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_props(events: DataFrame) -> DataFrame:
-    """Validity, the integer field ``k`` and the top-level keys of each event's JSON properties."""
+    """Validity, the integer field ``k`` and the top-level keys of each event's JSON properties.
+
+    Text after the object makes it invalid, and so does a repeated key.
+    """
     valid = F.coalesce(F.expr("schema_of_variant(try_parse_json(props))").startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value.  No text after it fits both into a list and into an object.
+    for wrapped in ("concat('[', props, ']')", "concat('{\"props\":', props, '}')"):
+        valid &= F.expr(f"try_parse_json({wrapped}) is not null")
     k_type = F.expr("schema_of_variant(variant_get(try_parse_json(props), '$.k'))")
     k = F.when(valid & (k_type == "BIGINT"), F.expr("try_variant_get(try_parse_json(props), '$.k', 'bigint')"))
     keys = F.when(valid, F.expr("json_object_keys(props)")).otherwise(F.array().cast("array<string>"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -41,13 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; jobs that cut
-    lineage or keep streaming progress write below it.  Only a session with no
-    such setting (a local run or a test) gets a fresh private folder.
+    lineage or keep streaming progress write below it.  A local session with no
+    such setting gets a fresh private folder; on a cluster it is an error, as
+    executors don't see each other's folders.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[[^\]]*\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tablelab-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
