@@ -100,14 +100,16 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``n_spans``, the number of removed runs.
 
     Null texts are empty.  Repeated rows are repeats of each other.
+
+    Rows are known by a digest of id and text, so that no numbered copy of the
+    texts has to be stored; rows equal in both lose the same bytes.
     """
     spark = docs.sparkSession
     base = packed(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
     place = F.struct("row", "start", "size")
 
-    path = scratch_path(spark, "numbered-texts")
-    base.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    rows = base.withColumn("row", F.unhex(F.md5(F.concat(key.cast("binary"), F.lit(b"\0"), F.col("text")))))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, texts in _chunks(batches):
@@ -123,13 +125,13 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             whole = [xxhash.xxh64_intdigest(view[a:b]) for a, b in zip(start, start + size + length - 1)]
             of = np.searchsorted(begin, start, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.asarray(row)[of]), pa.array((start - begin[of]).astype(np.int32)),
+                [pa.array(row, pa.binary()).take(pa.array(of)), pa.array((start - begin[of]).astype(np.int32)),
                  pa.array(size.astype(np.int32)), pa.array(gram), pa.array(np.array(whole, np.uint64).view(np.int64))],
                 ["row", "start", "size", "gram", "whole"])
 
     path = scratch_path(spark, "stretches")
     rows.select("row", "text").mapInArrow(
-        filed, "row long, start int, size int, gram long, whole long").write.parquet(path)
+        filed, "row binary, start int, size int, gram long, whole long").write.parquet(path)
     stretch = spark.read.parquet(path)
 
     # One stretch stands for all that are equal to it.
@@ -167,8 +169,8 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     whole = stretch.join(distinct.where("copies > 1").select("gram", "whole"), ["gram", "whole"])
     marks = whole.select("row", "start", "size").unionByName(
-        texts.mapInPandas(matched, "row long, start int, size int"))
-    marks = marks.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("marks"))
+        texts.mapInPandas(matched, "row binary, start int, size int"))
+    marks = marks.groupBy("row").agg(F.collect_set(F.struct("start", "size")).alias("marks"))
 
     @F.pandas_udf("text binary, n_bytes long, n_removed long, n_spans long")
     def without(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
@@ -193,7 +195,7 @@ def _without(text: bytes, marks: list | None, length: int) -> tuple[bytes, int,
     return left, len(text), len(text) - len(left), spans
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[bytes]]]:
     """Rows and texts of about CHUNK bytes together."""
     rows, texts, size = [], [], 0
     for batch in batches:
@@ -209,10 +211,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
 
 
 def _whole_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows of a table sorted by gram, in parts of about INDEXED bytes that keep a gram together."""
+    """Rows of a table sorted by gram, in parts of about INDEXED bytes that keep a gram together.
+
+    A stretch that comes several times, from rows equal in id and text, is kept once.
+    """
     held: list[pd.DataFrame] = []
     for batch in (b.iloc[i:i + 1_000] for b in batches for i in range(0, len(b), 1_000)):
-        held.append(batch)
+        held.append(batch.drop_duplicates(["row", "start"]))
         if sum(int(b["size"].sum()) + 200 * len(b) for b in held) >= INDEXED:
             table = pd.concat(held, ignore_index=True)
             cut = int(np.searchsorted(table["gram"].to_numpy(), table["gram"].iloc[-1]))
