@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, id_col: s
     drawn = labels.where(F.pmod(F.xxhash64("labelled", F.lit("draw")), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(named(id_col).alias("labelled"), named(text_col).alias("text"))
     return texts.join(F.broadcast(drawn), "labelled").select("text", "label")
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling operator wrote and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -20,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.llm.frames import packed, unpacked
+from tablelab.llm.frames import discard, packed, unpacked
 from tablelab.session import scratch_path
 
 GRAM = 16  # bytes
 SEPARATOR = b"\xff"  # in no UTF-8 text
+DIGEST = 12  # bytes that tell rows apart
 CHUNK = 4_000_000  # bytes of text filed together
 INDEXED = 400_000  # bytes of text in one index, unless one gram has more
 PLACE = np.uint64((1 << 31) - 1)
@@ -109,7 +110,8 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     place = F.struct("row", "start", "size")
 
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    rows = base.withColumn("row", F.unhex(F.md5(F.concat(key.cast("binary"), F.lit(b"\0"), F.col("text")))))
+    digest = F.unhex(F.md5(F.concat(key.cast("binary"), F.lit(b"\0"), F.col("text"))))
+    rows = base.withColumn("row", F.substring(digest, 1, DIGEST))
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, texts in _chunks(batches):
@@ -129,15 +131,16 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  pa.array(size.astype(np.int32)), pa.array(gram), pa.array(np.array(whole, np.uint64).view(np.int64))],
                 ["row", "start", "size", "gram", "whole"])
 
-    path = scratch_path(spark, "stretches")
+    every = scratch_path(spark, "stretches")
     rows.select("row", "text").mapInArrow(
-        filed, "row binary, start int, size int, gram long, whole long").write.parquet(path)
-    stretch = spark.read.parquet(path)
+        filed, "row binary, start int, size int, gram long, whole long").write.parquet(every)
+    stretch = spark.read.parquet(every)
 
     # One stretch stands for all that are equal to it.
     shared = stretch.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     path = scratch_path(spark, "shared-stretches")
     stretch.join(shared, "gram").write.parquet(path)
+    discard(spark, every)
     stretch = spark.read.parquet(path)
     distinct = stretch.groupBy("gram", "whole").agg(F.min(place).alias("place"), F.count("*").alias("copies"))
     open_grams = distinct.groupBy("gram").agg(
