@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.text import strip_ws
 from tablelab.operators.relational import ranked_top
-from tablelab.sources.tables import read_table, write_table
+from tablelab.sources.tables import read_table, stored, write_table
 
 CURRENT_KEY = ["country", "province", "date"]
 MEASURES = ["confirmed", "deaths", "recovered"]
@@ -41,7 +41,11 @@ def current_reports(reports: DataFrame) -> DataFrame:
 
 
 def case_reports_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current report per province and day from the raw ``case_reports`` table."""
+    """Current report per province and day from the raw ``case_reports`` table, stored by key."""
+    return stored(_current(spark, data_dir), "case-reports-current", CURRENT_KEY)
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_reports(read_table(spark, data_dir, "case_reports"))
 
 
@@ -74,7 +78,7 @@ def country_totals(current: DataFrame) -> DataFrame:
 
 def daily_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative confirmed, deaths, recovered and active per country and day."""
-    return country_totals(case_reports_current(spark, data_dir))
+    return country_totals(_current(spark, data_dir))
 
 
 def latest_active(current: DataFrame, k: int = 20) -> DataFrame:
@@ -91,7 +95,7 @@ def latest_active(current: DataFrame, k: int = 20) -> DataFrame:
 
 def latest_active_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 countries by active cases on the latest date."""
-    return latest_active(case_reports_current(spark, data_dir))
+    return latest_active(_current(spark, data_dir))
 
 
 def new_cases(totals: DataFrame) -> DataFrame:

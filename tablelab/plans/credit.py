@@ -15,8 +15,8 @@ from tablelab.functions.text import strip_ws
 from tablelab.operators.cleaning import fill_gaps, null_counts, null_if_in, recode, to_number
 from tablelab.operators.features import label_codes, split_exact
 from tablelab.operators.stats import vif_table
-from tablelab.session import ensure_checkpoint_dir
-from tablelab.sources.tables import SCHEMAS, read_table, write_table
+from tablelab.session import scratch_path
+from tablelab.sources.tables import SCHEMAS, read_table, stored, write_table
 
 # Calendar months of the bureau feed, numbered from 1.
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August"]
@@ -90,7 +90,15 @@ def type_records(raw: DataFrame) -> DataFrame:
 
 
 def credit_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, typed credit table."""
+    """The cleaned, typed credit table, stored beside the number of resent copies that cleaning removed."""
+    root, raw = scratch_path(spark, "credit-records-typed"), read_table(spark, data_dir, "credit_records")
+    write_table(type_records(raw), f"{root}/records", key=["ID"])
+    removed = spark.createDataFrame([(resent_copies(raw),)], "resent_copies_removed bigint")
+    write_table(removed, f"{root}/removed")
+    return spark.read.parquet(f"{root}/records")
+
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_records(read_table(spark, data_dir, "credit_records"))
 
 
@@ -100,14 +108,13 @@ def fill_by_customer(typed: DataFrame) -> DataFrame:
 
 
 def credit_fill_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table with each customer's gaps filled from their neighbouring months."""
-    return fill_by_customer(credit_records_typed(spark, data_dir))
+    """The typed table with each customer's gaps filled from their neighbouring months, stored by customer."""
+    return stored(fill_by_customer(_typed(spark, data_dir)), "credit-filled", ["Customer_ID", "month_no"])
 
 
 def filled_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled table, checkpointed, for jobs that read it more than once."""
-    ensure_checkpoint_dir(spark)
-    return credit_fill_by_customer(spark, data_dir).checkpoint(eager=True)
+    """The stored filled table, for jobs that read it more than once."""
+    return credit_fill_by_customer(spark, data_dir)
 
 
 def write_cleaned(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
@@ -181,7 +188,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def credit_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric summary of the typed table's measure columns."""
-    typed = credit_records_typed(spark, data_dir)
+    typed = _typed(spark, data_dir)
     numeric = [f.name for f in typed.schema.fields
                if f.dataType.typeName() in ("long", "double", "integer") and f.name not in DESCRIBE_EXCLUDED]
     return describe(typed, numeric)
@@ -209,8 +216,8 @@ def stratified_split(filled: DataFrame, test_fraction: float = 0.2, seed: int =
 
 
 def credit_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class: rows, test rows and train rows of the stratified 80/20 split."""
-    split = stratified_split(filled_table(spark, data_dir))
+    """Per class: rows, test rows and train rows of the stratified 80/20 split, whose labels are stored by ID."""
+    split = stored(stratified_split(filled_table(spark, data_dir)), "credit-split", ["ID"])
     return split.groupBy("credit_score").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
@@ -218,14 +225,9 @@ def credit_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_split_labels(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write every labelled record's ID with its split label."""
-    write_table(stratified_split(credit_fill_by_customer(spark, data_dir)), path, partition_by=["split"])
-
-
 def credit_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred variance inflation factor per numeric feature, and whether it stays below 5."""
-    return vif_of(credit_fill_by_customer(spark, data_dir))
+    return vif_of(fill_by_customer(_typed(spark, data_dir)))
 
 
 def vif_of(filled: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import strip_ws
+from tablelab.session import scratch_path
 from tablelab.sources.tables import read_table, write_table
 
 # Models in their declared order; others follow by name.
@@ -82,8 +83,10 @@ def audit_summary(matches: DataFrame) -> DataFrame:
 
 
 def pet_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit counts and percentages per classifier model."""
-    return audit_summary(_match(spark, data_dir))
+    """Audit counts and percentages per classifier model, stored beside the results per image."""
+    root = scratch_path(spark, "pet-audit")
+    write_audit(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/pet_audit_summary")
 
 
 def write_audit(spark: SparkSession, data_dir: str, out_dir: str) -> None:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import parse_long, strip_ws
 from tablelab.operators.relational import (global_row_number, ranked_top, rows_at_group_max,
                                            rows_at_max)
+from tablelab.session import scratch_path
 from tablelab.sources.tables import SCHEMAS, read_table
 
 EMPLOYEE_COLUMNS = ["Employee_id", "First_name", "Last_name", "Salary", "Joining_date", "Department"]
@@ -48,9 +49,9 @@ def constraint_violation_rows(employees: DataFrame, bonuses: DataFrame, titles:
     the distinct parent keys, so a NULL child key is an orphan too.
     """
     ids = employees.where(F.col("Employee_id").isNotNull()).select("Employee_id").distinct()
-    dup_keys = (employees.where(F.col("Employee_id").isNotNull()).groupBy("Employee_id")
-                .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    dup_rows = employees.join(dup_keys.select("Employee_id"), "Employee_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("Employee_id").orderBy(*employees.columns))
+    dup_rows = (employees.where(F.col("Employee_id").isNotNull()).withColumn("place", place)
+                .where("place > 1").drop("place"))
     bonus_orphans = bonuses.join(ids, bonuses.Employee_ref_id == ids.Employee_id, "left_anti")
     title_orphans = _title_ref(titles).join(ids, F.col("ref_id") == ids.Employee_id, "left_anti").drop("ref_id")
     return {
@@ -93,8 +94,16 @@ def constraint_violations(employees: DataFrame, bonuses: DataFrame, titles: Data
 
 
 def employee_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of the staff tables' key, not-null and reference constraints."""
-    return constraint_violations(*_staff(spark, data_dir))
+    """Violation counts of the staff tables' key, not-null and reference constraints.
+
+    Loads the three tables with their declared types, clones the employees and
+    writes the violating rows of each constraint to a table of their own.
+    """
+    root = scratch_path(spark, "staff")
+    tables = declare_staff_tables(spark, data_dir, root)
+    employees = spark.read.schema(SCHEMAS["employees"]).parquet(tables["employees"])
+    employees.write.parquet(os.path.join(root, "employees_clone"))
+    return quarantine_violations(spark, tables, os.path.join(root, "quarantine"))
 
 
 def declare_staff_tables(spark: SparkSession, data_dir: str, warehouse: str) -> dict[str, str]:

@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelab.session import scratch_path
+
 # Declared schemas, one DDL string per table, columns in stored order.
 SCHEMAS: dict[str, str] = {
     "movie_ratings": "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT",
@@ -92,3 +94,10 @@ def write_table(df: DataFrame, path: str, *, key: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, name: str, key: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new table below the session's checkpoint folder and return the table read back."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path, key=key)
+    return df.sparkSession.read.parquet(path)
