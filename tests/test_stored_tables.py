@@ -53,7 +53,8 @@ def test_violating_rows_are_quarantined(spark, odd):
     assert len(rows) == 6
     for r in rows:
         assert spark.read.parquet(f"{path}/quarantine/{r.constraint_name}").count() == r.violations
-    assert spark.read.parquet(f"{path}/employees_clone").count() == spark.read.parquet(f"{odd}/employees.parquet").count()
+    employees = spark.read.parquet(f"{odd}/employees.parquet")
+    assert spark.read.parquet(f"{path}/employees_clone").count() == employees.count()
 
 
 def test_recommender_takes_large_ids_and_catalogues_in_blocks(spark, monkeypatch):
