@@ -24,23 +24,23 @@ def nearest(x: Column, centres: list[list[float]]) -> Column:
                                  for i, c in enumerate(centres)]))
 
 
-def lloyd_fixed_point(points: DataFrame, centres: list[list[float]], max_rounds: int = 100) -> list[list[float]]:
+def lloyd_fixed_point(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """Lloyd steps until every centre is its members' mean and every point sits at its nearest centre.
 
     Each round is one aggregate (member means per cluster); only k centres
-    travel to the driver.  An emptied cluster keeps its centre.
+    travel to the driver.  An emptied cluster keeps its centre.  Means that
+    differ by rounding only, as sums are merged in any order, count as equal.
     """
     cur = [list(map(float, c)) for c in centres]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.select(nearest(F.col("x"), cur)["cluster"].alias("cluster"), "x")
         means = assigned.groupBy("cluster").agg(Summarizer.mean(array_to_vector("x")).alias("m")).collect()
         new = [list(c) for c in cur]
         for r in means:
             new[r["cluster"]] = r["m"].toArray().tolist()
-        if new == cur:
-            break
+        if np.allclose(new, cur, rtol=1e-12, atol=1e-12):
+            return new
         cur = new
-    return cur
 
 
 def kmeans(points: DataFrame, k: int, seeds: Sequence[int] = (0,), max_iter: int = 100) -> list[list[float]]:
