@@ -147,10 +147,21 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.count("*").alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1").select("gram")
     compared = distinct.join(open_grams, "gram").select("place.*", "gram", "copies")
 
-    texts = (compared.groupBy("row").agg(F.collect_list(F.struct("start", "size", "gram", "copies")).alias("parts"))
-             .join(rows.select("row", "text"), "row").select("row", "text", F.explode("parts").alias("part"))
-             .selectExpr("row", "part.gram", "part.copies", "part.start", "part.size",
-                         f"substring(text, part.start + 1, part.size + {length - 1}) as text")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+            batch = batch.filter(batch.column("parts").is_valid())
+            of = batch.column("parts").value_lengths().to_numpy(zero_copy_only=False)
+            of = np.repeat(np.arange(len(of)), of)
+            columns = dict(zip(["start", "size", "gram", "copies"], batch.column("parts").flatten().flatten()))
+            whole = batch.column("text").to_pylist()
+            places = zip(of.tolist(), columns["start"].to_pylist(), columns["size"].to_pylist())
+            columns["text"] = pa.array([whole[i][a:a + n + length - 1] for i, a, n in places], pa.binary())
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row").take(pa.array(of)), **columns})
+
+    # Both joins with the texts read the same columns and keep all rows, so Spark shuffles the texts once.
+    parts = compared.groupBy("row").agg(F.collect_list(F.struct("start", "size", "gram", "copies")).alias("parts"))
+    texts = (rows.drop("extra").join(parts, "row", "left")
+             .mapInArrow(cut, "row binary, start int, size int, gram long, copies long, text binary")
              .repartition("gram").sortWithinPartitions("gram"))
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
