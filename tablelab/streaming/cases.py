@@ -45,7 +45,7 @@ def run_case_stream(spark: SparkSession, source: str, target: str, side: str, ch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     feed = reader.parquet(source)
-    merge = start_upsert(current_reports_stream(feed), target, os.path.join(checkpoint, "current"))
+    merge = start_upsert(current_reports_stream(feed), target, os.path.join(checkpoint, "current"), KEY, "cur")
     late = late_reports(feed).writeStream.format("parquet").option("path", side) \
         .option("checkpointLocation", os.path.join(checkpoint, "late")).trigger(availableNow=True).start()
     merge.awaitTermination()
@@ -53,7 +53,7 @@ def run_case_stream(spark: SparkSession, source: str, target: str, side: str, ch
 
 
 def read_case_target(spark: SparkSession, target: str) -> DataFrame:
-    cur = read_current(spark, target, KEY, "cur")
+    cur = read_current(spark, target)
     return cur.select(*KEY, "cur.confirmed", "cur.deaths", "cur.recovered", "cur.lat", "cur.long",
                       "cur.last_update")
 

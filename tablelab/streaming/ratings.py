@@ -26,12 +26,12 @@ def run_ratings_upsert(spark: SparkSession, source: str, target: str, checkpoint
     reader = spark.readStream.schema(SCHEMAS["movie_ratings"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = start_upsert(current_ratings_stream(reader.parquet(source)), target, checkpoint)
+    query = start_upsert(current_ratings_stream(reader.parquet(source)), target, checkpoint, KEY, "cur")
     query.awaitTermination()
 
 
 def read_ratings_target(spark: SparkSession, target: str) -> DataFrame:
-    cur = read_current(spark, target, KEY, "cur")
+    cur = read_current(spark, target)
     return cur.select(*KEY, "cur.rating", "cur.timestamp")
 
 

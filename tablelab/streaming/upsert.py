@@ -1,42 +1,53 @@
-"""Keyed upserts from a stream: state-store aggregation plus per-epoch change folders."""
+"""Keyed upserts from a stream into a stored table with one row per key.
+
+The target folder holds numbered versions of the table.  Each batch is merged
+with the newest finished version into the next one, so readers never see a
+half-written table and a repeated batch changes nothing.
+"""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHANGES = "changes"
 
+def _versions(spark: SparkSession, target: str, file: str = "") -> list[int]:
+    """Numbers of the versions in ``target``, in order; with ``file``, of those that hold it."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/version=*{file}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(int(str(f.getPath()).removesuffix(file).rsplit("=", 1)[1]) for f in found)
 
-def write_changes(target: str):
-    """A ``foreachBatch`` function writing a batch's changed keys to ``target/changes/epoch=<id>``."""
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, CHANGES, f"epoch={epoch_id}"))
-    return merge
 
+def merge_into(target: str, key: Sequence[str], value: str):
+    """A ``foreachBatch`` function that merges a batch into ``target``: per key, the greatest ``value`` stays.
 
-def start_upsert(current: DataFrame, target: str, checkpoint: str, name: str | None = None):
-    """Start the streaming upsert of an aggregated (update-mode) DataFrame into ``target``."""
-    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(write_changes(target)).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    Of the versions that it wrote itself it keeps the last two, the older one for readers still at work.
+    """
+    made: list[str] = []
 
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*key, value)
+        if _versions(spark, target, "/_SUCCESS"):
+            rows = rows.unionByName(read_current(spark, target))
+        path = f"{target}/version={max(_versions(spark, target), default=0) + 1}"
+        rows.groupBy(*key).agg(F.max(value).alias(value)).write.parquet(path)
+        made.append(path)
+        if len(made) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
-def read_current(spark: SparkSession, target: str, key: Sequence[str], value: str) -> DataFrame:
-    """The current table: per key, the greatest ``value`` struct over all change folders.
+    return merge
 
-    Later epochs always carry the greater struct (the state is a running
-    maximum), so taking the maximum again is exact and needs no epoch order.
-    """
-    changes = spark.read.parquet(os.path.join(target, CHANGES))
-    return changes.groupBy(*key).agg(F.max(value).alias(value))
+
+def start_upsert(current: DataFrame, target: str, checkpoint: str, key: Sequence[str], value: str):
+    """Start the streaming upsert of an aggregated (update-mode) DataFrame into ``target``."""
+    return current.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(merge_into(target, key, value)).trigger(availableNow=True).start()
 
 
-def compact(spark: SparkSession, target: str, key: Sequence[str], value: str, out: str) -> None:
-    """Write the current table as one snapshot (for readers that prefer a single folder)."""
-    read_current(spark, target, key, value).write.mode("overwrite").parquet(out)
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished version of the table: the key columns and the value struct."""
+    return spark.read.parquet(f"{target}/version={_versions(spark, target, '/_SUCCESS')[-1]}")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablelab.plans import cases, ratings
 from tablelab.streaming import cases as case_stream
 from tablelab.streaming import ratings as rating_stream
+from tablelab.streaming.upsert import read_current
 
 
 def _split_feed(spark, df, folder, parts, order_col):
@@ -28,6 +29,11 @@ def _stage(src_batches, dst, upto):
                     os.link(os.path.join(b, name), target)
 
 
+def _assert_one_row_per_key(spark, target, key):
+    stored = read_current(spark, target)
+    assert stored.count() == stored.select(*key).distinct().count() > 0
+
+
 def test_rating_stream_matches_batch_after_restart(spark, sf001, tmp_path):
     feed = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
     # Arbitrary arrival order: by a hash, so late and early rows mix across batches.
@@ -36,8 +42,10 @@ def test_rating_stream_matches_batch_after_restart(spark, sf001, tmp_path):
     src, target, ckpt = str(tmp_path / "src"), str(tmp_path / "target"), str(tmp_path / "ckpt")
     _stage(batches, src, 2)
     rating_stream.run_ratings_upsert(spark, src, target, ckpt, files_per_batch=1)
+    _assert_one_row_per_key(spark, target, rating_stream.KEY)
     _stage(batches, src, 4)  # the stream stopped; more input arrives, then it restarts
     rating_stream.run_ratings_upsert(spark, src, target, ckpt, files_per_batch=1)
+    _assert_one_row_per_key(spark, target, rating_stream.KEY)
     got = rating_stream.read_ratings_target(spark, target)
     want = ratings.ratings_latest(spark, sf001).select("userId", "movieId", "rating", "timestamp")
     assert got.count() == want.count()
@@ -51,6 +59,7 @@ def test_case_stream_matches_batch(spark, odd, tmp_path):
     _stage(batches, src, 3)
     case_stream.run_case_stream(spark, src, str(tmp_path / "t"), str(tmp_path / "late"), str(tmp_path / "c"),
                                 files_per_batch=1)
+    _assert_one_row_per_key(spark, str(tmp_path / "t"), case_stream.KEY)
     got = case_stream.read_case_target(spark, str(tmp_path / "t"))
     want = cases.case_reports_current(spark, odd).drop("reports")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
