@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.text import strip_ws
-from tablelab.operators.sequences import carry, join_carry, sort_key, split_needed, with_buckets
+from tablelab.operators.sequences import carry, join_carry, sort_key, with_buckets
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -51,26 +51,26 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def fill_gaps(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: Sequence[str],
-              buckets: int = 64, max_group_rows: int | None = None) -> DataFrame:
+              large_groups: bool = False) -> DataFrame:
     """Forward fill, then backward fill of leading gaps, within each ``by`` group in ``order``.
 
     Values never cross groups; ``order`` columns sort ascending, NULLs last.
-    While every group is small enough for one task the fills are windows
-    partitioned by the group.  Otherwise rows are cut into range buckets over
+    The fills are windows partitioned by the group.  With ``large_groups``, for
+    groups that may hold a large share of all rows, rows are cut into range buckets over
     (by, order) so a large group is spread over many tasks: inside a bucket
     the fills are windows over (bucket, group), and across buckets the last
     (or first) non-null value of the group's neighbouring buckets is carried
     in from a per-bucket summary.
     """
     by = list(by)
-    if not split_needed(df, by, max_group_rows):
+    if not large_groups:
         types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
         w = Window.partitionBy(*by).orderBy(sort_key(list(order), types))
         back = w.rowsBetween(Window.unboundedPreceding, 0)
         ahead = w.rowsBetween(0, Window.unboundedFollowing)
         return df.withColumns({c: F.coalesce(F.last(c, ignorenulls=True).over(back),
                                              F.first(c, ignorenulls=True).over(ahead)) for c in cols})
-    b = with_buckets(df, [*by, *order], buckets)
+    b = with_buckets(df, [*by, *order])
     values = {c: F.col(c) for c in cols}
     b = join_carry(b, carry(b, by, values, forward=True), by)
     b = b.withColumnsRenamed({f"__c_{c}": f"__f_{c}" for c in cols})

@@ -1,8 +1,7 @@
 """Ordered scans per key that stay balanced when one key holds a large share of the rows.
 
-A window partitioned by the key puts every row of a key in one task.  That
-is the plan while the largest key stays below ``MAX_GROUP_ROWS`` (checked
-with one aggregate); beyond it, rows are cut into range buckets over the composite order (key, order) and
+A window partitioned by the key puts every row of a key in one task.  Here
+rows are cut into range buckets over the composite order (key, order) and
 the assignment is checkpointed once, so a hot key is spread over many
 buckets.  Work inside a bucket is a window over
 (bucket, key); what a bucket needs from earlier buckets of the same key (the
@@ -31,27 +30,11 @@ def sort_key(cols: Sequence[str], types: dict[str, str]) -> Column:
     return F.struct(*fields)
 
 
-# Largest key (in rows) that an ordered scan keeps in a single window partition.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key: Sequence[str]) -> int:
-    """Rows of the most frequent key (one map-side-combined aggregate)."""
-    # Only the key is selected, so column pruning keeps the upstream work to what the key needs.
-    top = df.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return int(top or 0)
-
-
-def split_needed(df: DataFrame, key: Sequence[str], max_group_rows: int | None) -> bool:
-    """Whether some key is too large for one window partition and the bucketed scan must be used."""
-    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    return largest_group(df, key) > limit
-
-
-def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int = 64) -> DataFrame:
+def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Range-partition rows by ``cols`` (ascending, NULLs last) and tag each with its bucket ``__b``.
 
-    Spark samples the range boundaries once; the result is checkpointed to the
+    There are as many buckets as the session has shuffle partitions, unless
+    ``buckets`` says otherwise.  Spark samples the range boundaries once; the result is checkpointed to the
     session's checkpoint folder straight away, so every later use of the
     bucket column reads the same assignment (and the upstream plan runs once).
     ``__k`` is a NULL-free struct with the same order, for windows and
@@ -59,6 +42,7 @@ def with_buckets(df: DataFrame, cols: Sequence[str], buckets: int = 64) -> DataF
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     keyed = df.withColumn("__k", sort_key(cols, types))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = keyed.repartitionByRange(buckets, *[F.col(c).asc_nulls_last() for c in cols])
     return parted.withColumn("__b", F.spark_partition_id()).checkpoint(eager=True)
 

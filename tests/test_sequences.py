@@ -27,11 +27,10 @@ def _ordered(pdf):
     return pdf.sort_values(["_u", "_null", "ts", "event_id"], kind="stable")
 
 
-@pytest.mark.parametrize("limit", [0, None], ids=["bucketed", "window"])
-def test_sequence_scans_match_brute_force(spark, limit):
+def test_sequence_scans_match_brute_force(spark):
     df, pdf = _events(spark)
-    got_pairs = {r.user_id: r.pairs for r in events.adjacent_pairs(df, "click", "purchase", limit).collect()}
-    got_spans = {r.user_id: (r.total, r.counted) for r in events.sum_outside_spans(df, max_group_rows=limit).collect()}
+    got_pairs = {r.user_id: r.pairs for r in events.adjacent_pairs(df, "click", "purchase").collect()}
+    got_spans = {r.user_id: (r.total, r.counted) for r in events.sum_outside_spans(df).collect()}
     for user, g in _ordered(pdf).groupby("_u", sort=False):
         key = None if user == -1 else user
         t = list(g.event_type)
@@ -50,12 +49,12 @@ def test_sequence_scans_match_brute_force(spark, limit):
         assert got_spans[key] == (total, counted)
 
 
-@pytest.mark.parametrize("limit", [0, None], ids=["bucketed", "window"])
-def test_fill_gaps_with_a_hot_group(spark, limit):
+@pytest.mark.parametrize("large_groups", [True, False])
+def test_fill_gaps_with_a_hot_group(spark, large_groups):
     rng = random.Random(4)
     rows = [(("hot" if i % 2 else f"c{i % 7}"), i, None if rng.random() < 0.5 else float(i)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, t long, v double")
-    got = {(r.g, r.t): r.v for r in fill_gaps(df, ["v"], ["g"], ["t"], buckets=16, max_group_rows=limit).collect()}
+    got = {(r.g, r.t): r.v for r in fill_gaps(df, ["v"], ["g"], ["t"], large_groups=large_groups).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "t", "v"]).sort_values(["g", "t"])
     pdf["f"] = pdf.groupby("g").v.transform(lambda s: s.ffill().bfill())
     for r in pdf.itertuples():
