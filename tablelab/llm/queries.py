@@ -23,7 +23,7 @@ def _sha256(text: str) -> Column:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the sentences removed that repeat a run of three from before."""
+    """Every document without the passages that occurred before."""
     return sentence_spans.dedup_sentence_spans(_texts(spark, data_dir))
 
 

@@ -25,6 +25,28 @@ def test_repeated_sentences_go_from_all_but_the_first(spark):
     assert dedup_sentence_spans(docs.limit(0)).count() == 0
 
 
+def test_long_passages_of_few_sentences_go(spark):
+    # Made-up words.
+    rng = random.Random(5)
+
+    def sentence(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + ". "
+
+    two, one, short, inner = sentence(27) + sentence(26), sentence(55), sentence(20), sentence(120)[:-2]
+    cut = " ".join(inner.split()[30:80])
+    rows = [(1, sentence(9) + two + sentence(9)), (2, sentence(9) + two + sentence(9)),
+            (3, sentence(9) + one + sentence(9)), (4, sentence(9) + one + sentence(9)), (5, short), (6, short),
+            (7, inner), (8, "before " + cut + " after"), (9, sentence(9) + short + sentence(9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in dedup_sentence_spans(docs).collect()}
+    for i in (1, 3, 5, 7, 9):
+        assert got[i].text == rows[i - 1][1] and got[i].n_removed == 0
+    assert got[2].text == rows[1][1].replace(two, "") and (got[2].n_sentences, got[2].n_removed) == (4, 2)
+    assert got[4].text == rows[3][1].replace(one, "") and got[4].n_removed == 1
+    assert got[6].text == ""
+    assert len(got[8].text.split()) <= 22 and got[8].text.startswith("before ") and got[8].text.endswith("after")
+
+
 def test_long_repeats_match_brute_force(spark):
     rng, length = random.Random(3), 24
     word = ["ab", "é", "xyz", "hello ", "0"]
