@@ -105,7 +105,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A pair at the threshold is missed by one tree with a chance of 1/4 and by
     all 16 with one of 1 in 4 billion, as long as its nodes need no further
     branching.  Nodes of more than ``node_size`` sets branch again, up to ``levels``
-    times; what is then still as large is cut into blocks that share a member.
+    times.  In what is then still as large, all texts that aren't yet in one
+    group are compared, which takes time with the square of their number.
     """
     spark = docs.sparkSession
     key = docs.schema[id_col].dataType.simpleString()
@@ -131,8 +132,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min(F.struct("doc", "mins")).alias("least")).select("digest", "least.*").write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    members = _small_nodes(distinct.select("doc", "mins"), trees, percent, node_size, levels)
-    nodes = members.groupBy("doc").agg(F.collect_list("node").alias("nodes"))
+    members, large = _small_nodes(distinct.select("doc", "mins"), trees, percent, node_size, levels)
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
@@ -140,11 +140,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             sets = pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets, batch.column(2)], ["doc", "shingles", "nodes"])
 
-    compared = (rows.join(nodes, "doc").select("doc", "text", "nodes")
-                .mapInArrow(with_sets, f"doc {key}, shingles binary, nodes array<long>")
-                .select("doc", "shingles", F.explode("nodes").alias("node"))
-                .repartition("node").sortWithinPartitions("node", "doc"))
-
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for node in _runs(batches, "node"):
             ids = node["doc"].to_numpy()
@@ -152,7 +147,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             at = np.flatnonzero(first != np.arange(len(first)))
             yield pd.DataFrame({"a": ids[at], "b": ids[first[at]]})
 
-    components = connected_components(compared.mapInPandas(links, f"a {key}, b {key}").distinct())
+    def links_within(members: DataFrame) -> DataFrame:
+        nodes = members.groupBy("doc").agg(F.collect_list("node").alias("nodes"))
+        return (rows.join(nodes, "doc").select("doc", "text", "nodes")
+                .mapInArrow(with_sets, f"doc {key}, shingles binary, nodes array<long>")
+                .select("doc", "shingles", F.explode("nodes").alias("node"))
+                .repartition("node").sortWithinPartitions("node", "doc")
+                .mapInPandas(links, f"a {key}, b {key}").distinct())
+
+    components = connected_components(links_within(members))
+    if large is not None:
+        # Members of one component stay linked by the component's smallest member.
+        further = links_within(_across_components(large, components, node_size))
+        components = connected_components(components.toDF("a", "b").unionByName(further))
     named_sets = distinct.join(components, F.col("doc") == F.col("member"), "left").select(
         "digest", F.coalesce("component", "doc").alias("component"))
     return described_rows.drop("mins").join(named_sets, "digest", "left").select(
@@ -161,8 +168,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "kept", F.coalesce(named(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def _small_nodes(sets: DataFrame, trees: int, percent: int, node_size: int, levels: int) -> DataFrame:
-    """(node, doc) of all tree nodes that are worth comparing, each set of members once."""
+def _small_nodes(sets: DataFrame, trees: int, percent: int, node_size: int,
+                 levels: int) -> tuple[DataFrame, DataFrame | None]:
+    """(node, doc) of all tree nodes that are worth comparing, each set of members once.
+
+    Nodes that stay large are cut into blocks that share a member, and also returned whole.
+    """
     mins, node = F.col("mins"), F.col("node")
     first = F.array(*[F.xxhash64(F.lit(t), mins[t]) for t in range(trees)])
     level, small = sets.select("doc", F.explode(first).alias("node")), None
@@ -178,7 +189,7 @@ def _small_nodes(sets: DataFrame, trees: int, percent: int, node_size: int, leve
         small = part if small is None else small.unionByName(part)
         large = level.where(F.col("size") > node_size).select("node", "doc")
         if large.isEmpty():
-            return small
+            return small, None
         if depth < levels:
             # A node has one child, or two so often that pairs at the threshold neither die out nor multiply.
             second = F.pmod(F.xxhash64(F.lit("two"), node), F.lit(percent)) < 100 - percent
@@ -186,10 +197,33 @@ def _small_nodes(sets: DataFrame, trees: int, percent: int, node_size: int, leve
                 F.array(_child(mins, node, 0)))
             level = large.join(sets, "doc").select("doc", F.explode(children).alias("node"))
     pivot = large.groupBy("node").agg(F.min("doc").alias("pivot"), F.count("*").alias("size"))
-    block = F.xxhash64("node", F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / node_size)))
+    block = F.xxhash64("node", F.pmod(F.xxhash64("node", "doc"), F.ceil(F.col("size") / node_size)))
     blocks = large.join(pivot, "node").select(block.alias("node"), "doc", "pivot")
     return small.unionByName(blocks.select("node", "doc")).unionByName(
-        blocks.select("node", F.col("pivot").alias("doc"))).distinct()
+        blocks.select("node", F.col("pivot").alias("doc"))).distinct(), large
+
+
+def _across_components(large: DataFrame, components: DataFrame, node_size: int) -> DataFrame:
+    """(node, doc) of small nodes in which all members of a large node meet that aren't in one component.
+
+    Two blocks of members make a small node.  Blocks of the node's largest
+    component meet only those of the other members.
+    """
+    part = large.join(components, F.col("doc") == F.col("member"), "left").select(
+        "node", "doc", F.coalesce("component", "doc").alias("component"))
+    sizes = part.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"))
+    half = max(node_size // 2, 1)
+    main = F.ceil(F.col("most.n") / half)
+    others = F.ceil((F.col("size") - F.col("most.n")) / half)
+    counts = sizes.where(F.col("size") > F.col("most.n")).select(
+        "node", F.col("most.component").alias("largest"), main.alias("main"), others.alias("others"))
+    within, place = F.col("component") == F.col("largest"), F.xxhash64("node", "doc")
+    block = F.when(within, F.col("others") + F.pmod(place, "main")).otherwise(F.pmod(place, "others"))
+    met = F.when(within, F.col("others")).otherwise(F.col("others") + F.col("main"))
+    pairs = part.join(counts, "node").select(
+        "node", "doc", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
+    return pairs.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "doc")
 
 
 def _child(mins: Column, node: Column, number: int) -> Column:

@@ -40,6 +40,19 @@ def test_groups_match_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_within_a_large_family(spark):
+    # Made-up texts on one template, too different to be linked, and near copies of some.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(75)]
+    texts = [template + [f"w{rng.randrange(10**6)}" for _ in range(25)] for _ in range(160)]
+    texts += [t[:-3] + [f"w{rng.randrange(10**6)}" for _ in range(3)] for t in texts[:40]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicate_groups(docs, trees=4, node_size=20, levels=1).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected_groups(rows)
+    assert sum(not r.kept for r in got) == 40
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.member: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
