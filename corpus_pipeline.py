@@ -27,16 +27,25 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return line_dedup.dedup_lines(docs).withColumns(length).select(docs.columns)
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that tells apart different texts of one id."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The document of smallest id of each group of near-duplicates, once."""
+    keyed = _with_key(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed, "row_key").select("row_key", "component_id")
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")).select("least.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontaminate.find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    found = decontaminate.find_contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "row_key")
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

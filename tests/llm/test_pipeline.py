@@ -21,3 +21,16 @@ def test_stages(spark, tmp_path):
     clean = {i for i in range(300) if i % 3} | {502}
     assert got <= clean and 502 in got
     assert len(got) >= 0.98 * len(clean)  # a classifier learnt from 250 rows may misjudge a few
+
+
+def test_rows_of_one_id_are_removed_one_by_one(spark, tmp_path):
+    # Made-up texts under repeated ids.
+    rng = random.Random(11)
+    a, b, c, item = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, a), (2, a + " more"), (2, b), (3, c), (3, c)], "doc_id long, text string")
+    got = corpus_pipeline.one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [(1, a), (2, b), (3, c)]
+    docs = spark.createDataFrame([(1, a), (1, "see " + item)], "doc_id long, text string")
+    got = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)).collect()
+    assert list(map(tuple, got)) == [(1, a)]
