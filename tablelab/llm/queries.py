@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (bpe, decontaminate, line_dedup, long_repeats, near_duplicates, quality, sentence_spans,
-                          sharding, toxicity, vector_search)
+from tablelab.llm import (bpe, decontaminate, line_dedup, long_repeats, near_duplicates, pieces, quality,
+                          sentence_spans, sharding, toxicity, vector_search)
 from tablelab.llm.frames import labelled_texts
 
 
@@ -31,8 +31,18 @@ def document_tokens_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's BPE tokens, and the digest of the text they decode to."""
     file = bpe.tokenizer_file()
     encoded = bpe.encode_documents(_texts(spark, data_dir), file)
-    decoded = bpe.decode_documents(encoded, file)
-    ids = F.concat_ws(",", F.col("tokens").cast("array<string>"))
+    return _token_digests(bpe.decode_documents(encoded, file), ",")
+
+
+def document_pieces_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's SentencePiece ids, and the digest of the text they decode to."""
+    file = pieces.piece_model_file()
+    encoded = pieces.encode_pieces(_texts(spark, data_dir), file)
+    return _token_digests(pieces.decode_pieces(encoded, file), " ")
+
+
+def _token_digests(decoded: DataFrame, separator: str) -> DataFrame:
+    ids = F.concat_ws(separator, F.col("tokens").cast("array<string>"))
     return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), _sha256("text").alias("decoded_sha256"))
 
