@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (bpe, decontaminate, line_dedup, long_repeats, near_duplicates, pieces, quality,
-                          sentence_spans, sharding, toxicity, vector_search)
+from tablelab.llm import (bpe, decontaminate, hard_negatives, line_dedup, long_repeats, near_duplicates, pieces,
+                          quality, sentence_spans, sharding, toxicity, vector_search)
 from tablelab.llm.frames import labelled_texts
 
 
@@ -88,6 +88,14 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
 
 
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five best rows of equal label, in whole numbers."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: F.abs(v) < float("inf"))
+    vectors = embeddings.where(finite).select("vec_id", "label", F.transform(x, lambda v: F.floor(v * 256)).alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen even shards by document id, and the shard after a seventeenth is added."""
     placed = sharding.assign_shards(_texts(spark, data_dir), [1.0] * 16)
