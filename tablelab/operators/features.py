@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Number of leading hash bits used to bucket rows for exact hash ranks.
 _RANK_BITS = 10
+# The same for finding one rank: few rows share so many bits.
+_CUT_BITS = 16
 
 
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
@@ -48,17 +50,27 @@ def split_exact(df: DataFrame, key: Sequence[str], test_fraction: float, seed: i
                 by: Sequence[str] = (), out: str = "is_test") -> DataFrame:
     """Exactly ``ceil(n * test_fraction)`` test rows per ``by`` group (whole table when empty).
 
-    Which rows go to test depends only on the seeded hash of ``key``.
+    Which rows go to test depends only on the seeded hash of the unique ``key``:
+    the lowest do.  Rows are counted by leading hash bits, and only those that
+    share the bits of the last test row are ranked to find it; all others are
+    compared with its hash where they are.  Rows with a null group are training rows.
     """
-    ranked = hash_rank(df, list(by), list(key), seed, "__rank")
-    sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__size")) if by else None
+    h, low = seeded_hash(seed, *key), 64 - _CUT_BITS
+    bits = F.shiftrightunsigned(h, low)
+    place = F.struct(bits.alias("b"), h.bitwiseAND(F.lit((1 << low) - 1)).alias("h"), *[F.col(k) for k in key])
+    upto = Window.partitionBy(*by).orderBy("__b")
+    counts = df.groupBy(*by, bits.alias("__b")).agg(F.count(F.lit(1)).alias("__n")).select(
+        *by, "__b", "__n", F.sum("__n").over(upto).alias("__to"),
+        F.ceil(F.sum("__n").over(Window.partitionBy(*by)) * F.lit(test_fraction)).alias("__tests"))
+    cut = counts.where((F.col("__to") - F.col("__n") < F.col("__tests")) & (F.col("__tests") <= F.col("__to"))).select(
+        *by, "__b", (F.col("__tests") - F.col("__to") + F.col("__n")).alias("__nth"))
+    near = df.select(*by, bits.alias("__b"), place.alias("__last")).join(cut, [*by, "__b"])
+    last = near.withColumn("__rank", F.row_number().over(Window.partitionBy(*by).orderBy("__last"))).where(
+        "__rank = __nth").select(*by, "__last")
     if by:
-        ranked = ranked.join(F.broadcast(sizes), list(by))
-        size = F.col("__size")
-    else:
-        size = df.select(F.count(F.lit(1))).scalar()
-    flagged = ranked.withColumn(out, F.col("__rank") <= F.ceil(size * F.lit(test_fraction)))
-    return flagged.drop("__rank", "__size")
+        return df.join(last, list(by), "left").withColumn(
+            out, F.coalesce(place <= F.col("__last"), F.lit(False))).drop("__last")
+    return df.withColumn(out, F.coalesce(place <= last.scalar(), F.lit(False)))
 
 
 def hash_folds(df: DataFrame, key: Sequence[str], folds: int, seed: int, out: str = "fold") -> DataFrame:

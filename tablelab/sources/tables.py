@@ -54,6 +54,16 @@ SCHEMAS: dict[str, str] = {
     "dog_names": "line_no BIGINT, line STRING",
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
+    "subscribers": (
+        "customer_id BIGINT, gender STRING, SeniorCitizen BIGINT, tenure BIGINT, InternetService STRING, "
+        "Contract STRING, PaymentMethod STRING, MonthlyCharges DOUBLE, TotalCharges STRING, Churn STRING"
+    ),
+    "name_files": "file_no BIGINT, path STRING, content STRING",
+    "images": "image_id BIGINT, path STRING, height BIGINT, width BIGINT, channels BIGINT, pixels ARRAY<INT>",
+    "flower_scores": (
+        "image_id BIGINT, model STRING, category STRING, log_scores ARRAY<DOUBLE>, classes ARRAY<STRING>, "
+        "names ARRAY<STRING>"
+    ),
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }
 
