@@ -9,6 +9,7 @@ evaluated with the modified Lentz method.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 _STD = NormalDist()
@@ -24,7 +25,9 @@ def normal_two_sided(z: float) -> float:
 
 
 def normal_ppf(p: float) -> float:
-    return _STD.inv_cdf(p)
+    """The ``p`` quantile of the standard normal; those of p and 1 - p differ in sign only."""
+    tail = _STD.inv_cdf(max(p, 1 - p))
+    return tail if p > 0.5 else -tail
 
 
 def _beta_cf(a: float, b: float, x: float) -> float:
@@ -76,3 +79,24 @@ def f_cdf(f: float, d1: float, d2: float) -> float:
     if f <= 0:
         return 0.0
     return betainc(d1 / 2.0, d2 / 2.0, d1 * f / (d1 * f + d2))
+
+
+def quantile(cdf: Callable[[float], float], p: float) -> float:
+    """The positive number at which a rising distribution function reaches ``p``, to the last digits."""
+    low, high = 0.0, 1.0
+    while cdf(high) < p:
+        low, high = high, 2 * high
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if cdf(middle) < p else (low, middle)
+    return high
+
+
+def t_ppf(p: float, df: float) -> float:
+    """The ``p`` quantile of Student's t."""
+    tail = quantile(lambda t: 1 - t_two_sided(t, df) / 2, max(p, 1 - p))
+    return tail if p > 0.5 else -tail
+
+
+def f_ppf(p: float, d1: float, d2: float) -> float:
+    """The ``p`` quantile of the F distribution."""
+    return quantile(lambda f: f_cdf(f, d1, d2), p)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelab.functions.json_entries import drop_entry, get_entry, json_entries, put_entry
 from tablelab.operators.sequences import carry, join_carry, sort_key, with_buckets
 from tablelab.sources.tables import read_table
 
@@ -130,6 +131,17 @@ def event_props_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_props(_events(spark, data_dir))
 
 
+def event_props_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's properties without ``k`` and with its type, and the value taken out.
+
+    Properties that are no JSON object count as an empty one.
+    """
+    events = _events(spark, data_dir).withColumn("found", json_entries(F.col("props")))
+    found = F.coalesce("found", F.array().cast("array<struct<key:string,value:string>>"))
+    return events.select("event_id", get_entry(found, "k").alias("removed"),
+                         put_entry(drop_entry(found, "k"), "event_type", F.col("event_type")).alias("entries"))
+
+
 EVENT_ADJACENT_PAIRS_SQL = """
 WITH l AS (SELECT user_id, lag(event_type) OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id) = 'click'
                   AND event_type = 'purchase' AS hit FROM events)

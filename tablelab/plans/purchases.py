@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelab.operators.features import label_codes
 from tablelab.operators.relational import ranked_top
-from tablelab.operators.stats import (f_cdf_value, kendall_tau_b, pearson_long, shapiro_p_value,
+from tablelab.operators.stats import (critical_values, f_cdf_value, kendall_tau_b, pearson_long, shapiro_p_value,
                                       shapiro_wilk, spearman_long, t_p_value, z_p_value)
 from tablelab.sources.tables import read_table
 
@@ -108,6 +108,42 @@ def purchase_gender_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decide(out)
 
 
+# Each test with its statistic and the degrees of freedom of that statistic's distribution.
+TESTS = [
+    ("purchase_one_sample_t", purchase_one_sample_t, "t", ["df"]),
+    ("purchase_one_proportion_z", purchase_one_proportion_z, "z", []),
+    ("purchase_gender_welch_t", purchase_gender_welch_t, "t", ["df"]),
+    ("purchase_age_two_proportion_z", purchase_age_two_proportion_z, "z", []),
+    ("purchase_marital_pooled_t", purchase_marital_pooled_t, "t", ["df"]),
+    ("purchase_gender_f_test", purchase_gender_f_test, "f", ["df1", "df2"]),
+]
+
+
+def verdicts(results: list[tuple[str, DataFrame, str, list[str]]], alpha: float = ALPHA) -> DataFrame:
+    """One row per test: its statistic, the critical values, its p-value and whether it rejects.
+
+    Each result is (name, one row, column of the statistic, columns of its
+    degrees of freedom).  A test without a statistic has nulls only.
+    """
+    rows = None
+    for name, result, statistic, freedom in results:
+        df1, df2 = [F.col(c).cast("double") for c in freedom] + [F.lit(None).cast("double")] * (2 - len(freedom))
+        row = result.select(F.lit(name).alias("test"), F.col(statistic).alias("statistic"), df1.alias("df1"),
+                            df2.alias("df2"), "p_value")
+        rows = row if rows is None else rows.unionByName(row)
+    limits = rows.withColumn("limits", critical_values(F.col("df1"), F.col("df2"), alpha))
+    known = F.col("statistic").isNotNull()
+    lower, upper = (F.when(known, F.col("limits")[i]) for i in (0, 1))
+    return limits.select("test", "statistic", lower.alias("lower_critical"), upper.alias("upper_critical"),
+                         F.when(known, F.col("p_value")).alias("p_value"),
+                         ((F.col("statistic") < lower) | (F.col("statistic") > upper)).alias("reject"))
+
+
+def purchase_test_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All purchase tests in one table, with critical values and verdicts at the 5% level."""
+    return verdicts([(name, job(spark, data_dir), *rest) for name, job, *rest in TESTS])
+
+
 def purchase_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman matrices of the numeric columns in long form."""
     df = _purchases(spark, data_dir)

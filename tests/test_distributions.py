@@ -27,3 +27,14 @@ def test_f_cdf_against_closed_forms():
 def test_betainc_symmetry():
     for a, b, x in [(2.5, 3.5, 0.3), (10, 0.5, 0.9), (0.5, 0.5, 0.5)]:
         assert math.isclose(d.betainc(a, b, x) + d.betainc(b, a, 1 - x), 1.0, rel_tol=1e-10)
+
+
+def test_quantiles_invert_the_tails():
+    for df in (1, 2.5, 30, 500_000):
+        assert math.isclose(d.t_two_sided(d.t_ppf(0.975, df), df), 0.05, rel_tol=1e-9)
+        assert d.t_ppf(0.025, df) == -d.t_ppf(0.975, df)
+    for d1, d2 in ((1, 1), (5, 10), (400_000, 130_000)):
+        for p in (0.025, 0.975):
+            assert math.isclose(d.f_cdf(d.f_ppf(p, d1, d2), d1, d2), p, rel_tol=1e-8)
+    assert math.isclose(d.t_ppf(0.975, 5), 2.570581836, rel_tol=1e-8)
+    assert math.isclose(d.f_ppf(0.95, 5, 10), 3.325834530, rel_tol=1e-8)

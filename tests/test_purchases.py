@@ -159,3 +159,14 @@ def test_correlations_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(purchases.purchase_correlations(spark, data_dir), purchases.PURCHASE_CORRELATIONS_SQL,
                      data_dir, rel=1e-8)
+
+
+def test_verdicts_agree_with_p_values(spark, sf001):
+    got = purchases.purchase_test_verdicts(spark, sf001).collect()
+    assert [r.test for r in got] == [name for name, *_ in purchases.TESTS]
+    for r, (_, job, column, _) in zip(got, purchases.TESTS):
+        assert math.isclose(r.statistic, job(spark, sf001).first()[column], rel_tol=1e-9)
+        assert r.reject == (r.p_value < 0.05)
+        assert column == "f" or r.lower_critical == -r.upper_critical
+    empty = spark.createDataFrame([(None, None, None)], "t double, df double, p_value double")
+    assert tuple(purchases.verdicts([("none", empty, "t", ["df"])]).first()) == ("none", *[None] * 5)
