@@ -97,6 +97,18 @@ def ward_merges(centres: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int,
     return out
 
 
+def cut_merges(merges: list[tuple[int, int, int, float, int]], leaves: int, clusters: int) -> list[int]:
+    """The branch of each leaf when only the merges that leave ``clusters`` branches are done.
+
+    Branches are numbered from 0 in the order of their first leaf.
+    """
+    branch = list(range(leaves))
+    for step, left, right, _, _ in merges[:max(leaves - clusters, 0)]:
+        branch = [leaves + step if b in (left, right) else b for b in branch]
+    order = list(dict.fromkeys(branch))
+    return [order.index(b) for b in branch]
+
+
 def as_points(df: DataFrame, col: str, dim: int, key: str) -> DataFrame:
     """(key, x) rows with a complete ``dim``-long vector; short or NULL vectors are left out."""
     x = F.col(col).cast("array<double>")

@@ -26,7 +26,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+    if hasattr(v, "item") and not getattr(v, "ndim", 0):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):
