@@ -142,3 +142,15 @@ def test_confusion_matrix_cells(spark, sf001):
     test_rows = table.where("is_test").count()
     for _, g in cm.groupby("model"):
         assert len(g) == 9 and g.rows.sum() == test_rows
+
+
+def test_scaled_credit_features(spark, sf001):
+    rows = credit_models.credit_scaled_features(spark, sf001).toPandas()
+    filled = credit_models.credit.filled_table(spark, sf001)
+    complete = filled.dropna(subset=[*credit_models.credit.VIF_FEATURES, *credit_models.CODED, "credit_score"])
+    assert sorted(rows["ID"]) == sorted(r.ID for r in complete.select("ID").collect())
+    assert rows["is_test"].sum() == math.ceil(0.2 * len(rows))
+    train = rows[~rows["is_test"]][credit_models.FEATURES]
+    assert np.allclose(train.mean(), 0, atol=1e-9)
+    assert all(np.isclose(d, 1) or d == 0 for d in train.std(ddof=0))
+    assert list(rows.columns) == ["ID", "is_test", "credit_score", *credit_models.FEATURES]
