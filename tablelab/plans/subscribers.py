@@ -73,7 +73,7 @@ def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "churn-models")
     for name, kind, model, features in (
             ("tree", "tree", M.tree(), ["tenure"]),
-            ("forest", "forest", M.forest(max_depth=M.MAX_TREE_DEPTH), FEATURES)):
+            ("forest", "forest", M.forest(), FEATURES)):
         fitted = M.save_and_reload(model.fit(M.assemble(train, features)), os.path.join(folder, name), kind)
         predicted[name] = fitted.transform(M.assemble(test, features))
     said, true = F.col("prediction") == 1, F.col("label") == 1

@@ -1,27 +1,14 @@
 import math
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tablelab.operators.clustering import ward_merges
-from tablelab.operators.extra_trees import ExtraTreesClassifier
+from tablelab.operators import models as M
 from tablelab.operators.forecast import fit_series
 from tablelab.plans import cases, credit_models, embeddings, flight_models, recommendations
 
 
-def test_extra_trees_learn_a_planted_rule(spark):
-    rng = np.random.default_rng(0)
-    x = rng.uniform(0, 1, size=(400, 3))
-    y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.7)).astype(int)
-    rows = [(list(map(float, a)), float(b)) for a, b in zip(x, y)]
-    df = spark.createDataFrame(rows, "x array<double>, label double").select(
-        array_to_vector("x").alias("features"), "label")
-    model = ExtraTreesClassifier(["a", "b", "c"], trees=20, max_depth=6, seed=3).fit(df)
-    acc = model.transform(df).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert acc > 0.9
-
-
 def test_ward_merges_never_fall():
     rng = np.random.default_rng(1)
     pts = np.vstack([rng.normal(0, 1, (5, 2)), rng.normal(8, 1, (5, 2))])
@@ -154,3 +141,21 @@ def test_scaled_credit_features(spark, sf001):
     assert np.allclose(train.mean(), 0, atol=1e-9)
     assert all(np.isclose(d, 1) or d == 0 for d in train.std(ddof=0))
     assert list(rows.columns) == ["ID", "is_test", "credit_score", *credit_models.FEATURES]
+
+
+def test_ensembles_beat_the_majority(spark, sf001):
+    rows = {r.model: r for r in credit_models.credit_ensemble_comparison(spark, sf001, large=60).collect()}
+    table, _, _ = credit_models.prepared(spark, sf001)
+    majority = credit_models._majority_share(table.where("is_test"))
+    assert set(rows) == {"naive_bayes", "bagged_trees", "extra_trees", "forest"}
+    assert all(0 <= value <= 1 for r in rows.values() for value in r[1:])
+    assert all(r.accuracy > majority + 0.05 for name, r in rows.items() if name != "naive_bayes")
+
+
+def test_reloaded_models_predict_the_same(spark, sf001, tmp_path):
+    table, _, n = credit_models.prepared(spark, sf001)
+    for name, estimator in [("logistic", M.logistic(n)), ("tree", M.tree()), ("forest", M.forest(trees=5))]:
+        fitted = estimator.fit(table.where("not is_test"))
+        again = M.save_and_reload(fitted, str(tmp_path / name), name)
+        both = [m.transform(table.where("is_test")).select("ID", "prediction").orderBy("ID").collect() for m in (fitted, again)]
+        assert both[0] == both[1]
