@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +51,12 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 class Matcher:
     """Looks up a set of benchmark items."""
 
-    def __init__(self, items: Iterable[tuple[int, str]], edit_rate: float, min_words: int):
+    def __init__(self, items: Iterable[tuple[int, str]], edit_rate: float):
         self.items: dict[int, tuple[object, list[str], int]] = {}
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (key, text) in enumerate(items):
             words = normalised(text).split()
-            if len(words) < min_words:
+            if not words:
                 continue
             edits = int(len(words) * edit_rate)
             self.items[number] = (key, words, edits)
@@ -71,32 +72,32 @@ class Matcher:
         """(item key, edit distance) of every item in the text, each once, at its closest match."""
         if not self.items:
             return []
-        line, found = normalised(text), {}
+        line, found, text_words = normalised(text), {}, None
         for end, (length, where) in self.automaton.iter(line):
-            start = end - length + 1
+            if text_words is None:
+                text_words = line.split()
+                spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), np.uint32) == ord(" "))
+            at = int(np.searchsorted(spaces, end - length + 1))  # the piece's first word
             for number, offset in where:
                 key, words, edits = self.items[number]
                 if found.get(number, edits + 1) == 0:
                     continue
                 # The match begins at most `offset + edits` words before the piece.
-                before = line[:start].rsplit(" ", offset + edits)[1:] if offset + edits else []
-                after = line[start:].split(None, len(words) - offset + edits)[:len(words) - offset + edits]
-                distance, _ = best_match(words, before + after)
+                near = text_words[max(0, at - offset - edits):at - offset + len(words) + edits]
+                distance, _ = best_match(words, near)
                 if distance <= edits:
                     found[number] = min(distance, found.get(number, edits))
         return [(self.items[n][0], d) for n, d in found.items()]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       item_id_col: str = "item_id", item_text_col: str = "text", edit_rate: float = 0.1,
-                       min_words: int = 8) -> DataFrame:
+                       item_id_col: str = "item_id", item_text_col: str = "text", edit_rate: float = 0.1) -> DataFrame:
     """One row per document and benchmark item that it holds: ids and ``edits``.
 
     Texts are compared as lower-case words.  An item of n words matches a
-    passage within ``edit_rate * n`` word insertions, deletions or changes.
-    Items of fewer than ``min_words`` words, and null or empty ones, match nothing:
-    such phrases also occur by chance.  Null texts hold nothing; rows that
-    repeat an id and text give equal rows once.
+    passage within ``edit_rate * n`` word insertions, deletions or changes, so a
+    short one matches only as it is.  Items without words match nothing.  Null
+    texts hold nothing; rows that repeat an id and text give equal rows once.
 
     The benchmark is read in blocks of bounded size; each block is held by every
     task and costs one pass over the documents.
@@ -111,14 +112,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     found = None
     for block in range(blocks):
         held = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
-        part = rows.mapInArrow(_finder(held, edit_rate, min_words), schema)
+        part = rows.mapInArrow(_finder(held, edit_rate), schema)
         found = part if found is None else found.unionByName(part)
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_id_col), "edits").distinct()
 
 
-def _finder(items: list[tuple[int, str]], edit_rate: float, min_words: int):
+def _finder(items: list[tuple[int, str]], edit_rate: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, types = Matcher(items, edit_rate, min_words), None
+        matcher, types = Matcher(items, edit_rate), None
         for batch in batches:
             types = types or batch.schema.field(0).type
             hits = [(i, *hit) for i, text in enumerate(batch.column(1)) for hit in matcher.find(text.as_py())]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,7 @@ WORD = re.compile(r"[^.!?\s]+[.!?\s]*|[.!?\s]+")
 MARK = re.compile(r"[.!?\n]")
 LONG = 50  # words; repeated passages of this length are found wherever they start and end
 STRETCH = 30  # words in a hashed stretch
+REMEMBERED = 500_000  # words whose hash a task keeps
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 1 << 64)
 PLACE = np.uint64((1 << 31) - 1)
@@ -40,15 +40,20 @@ def words_of(text: str) -> list[str]:
     return words if text else []
 
 
-@lru_cache(500_000)
-def _hash(word: str) -> int:
-    """Hash of the word without case and white space; its lowest bit tells whether the word ends a sentence."""
-    return xxhash.xxh64_intdigest("".join(word.lower().split())) >> 1 << 1 | bool(MARK.search(word.lstrip()))
+class WordHashes(dict):
+    """Hash of each word without case and white space; its lowest bit tells whether the word ends a sentence."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = value = (xxhash.xxh64_intdigest("".join(word.lower().split())) >> 1 << 1
+                              | bool(MARK.search(word.lstrip())))
+        return value
 
-def hashes_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+
+def hashes_of(words: list[str], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word; and the position of each sentence's first word, with the number of words at the end."""
-    hashes = np.fromiter(map(_hash, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     ends = hashes & np.uint64(1)
     ends[-1:] = 1
     return hashes >> np.uint64(1), np.concatenate([[0], np.flatnonzero(ends) + 1])
@@ -57,13 +62,13 @@ def hashes_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def sentences(text: str) -> list[str]:
     """Consecutive sentences of the text."""
     words = words_of(text)
-    bounds = hashes_of(words)[1].tolist()
+    bounds = hashes_of(words, WordHashes())[1].tolist()
     return ["".join(words[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def runs_of(words: list[str], span: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs_of(words: list[str], span: int, min_words: int, known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end and hash of each run that is compared, always in the same order."""
-    hashes, bounds = hashes_of(words)
+    hashes, bounds = hashes_of(words, known)
     # Sums weighted by powers of an odd number; the power of the first word is divided out.
     powers, inverse = (np.cumprod(np.full(len(words) + 1, x, np.uint64)) for x in (STEP, BACK))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
@@ -87,7 +92,8 @@ def runs_of(words: list[str], span: int, min_words: int) -> tuple[np.ndarray, np
         picked = picked[np.diff(picked, prepend=-1) != 0]
         found.append((picked, picked + STRETCH))
     first, end = (np.concatenate(x).astype(np.int64) for x in zip(*found))
-    first, end = first[end - first >= min_words], end[end - first >= min_words]
+    enough = (end - first >= min_words) | (end - first == len(words))
+    first, end = first[enough], end[enough]
     return first, end, ((sums[end] - sums[first]) * inverse[first]).view(np.int64)
 
 
@@ -100,7 +106,7 @@ def dedup_sentence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that have 50 words together, and whole texts of fewer sentences.  Any other
     50 words that repeat are found too, but up to 20 words at either end of
     such a passage may stay.  Runs of fewer than ``min_words`` words are left
-    alone.  Returns the columns of ``docs`` with the text rewritten, plus
+    alone unless they are a whole text.  Returns the columns of ``docs`` with the text rewritten, plus
     ``n_sentences`` (before removal) and ``n_removed``, the sentences that lost words.
 
     Null and empty texts have no sentences and come back empty.  Rows equal in
@@ -111,8 +117,9 @@ def dedup_sentence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         {"text": F.coalesce("text", F.lit("")), "version": F.xxhash64(F.coalesce("text", F.lit("")))})
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         for batch in batches:
-            runs = [runs_of(words_of(t.as_py()), span, min_words)[2] for t in batch.column(2)]
+            runs = [runs_of(words_of(t.as_py()), span, min_words, known)[2] for t in batch.column(2)]
             ends = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
             values = pa.array(np.concatenate([*runs, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
@@ -134,12 +141,12 @@ def dedup_sentence_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     @F.pandas_udf("text string, n_sentences long, n_removed long")
     def without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, known = [], WordHashes()
         for text, again in zip(texts, repeats):
             words = words_of(text)
-            bounds, gone = hashes_of(words)[1], np.zeros(len(words) + 1, np.int64)
+            bounds, gone = hashes_of(words, known)[1], np.zeros(len(words) + 1, np.int64)
             if again is not None:
-                first, end, _ = runs_of(words, span, min_words)
+                first, end, _ = runs_of(words, span, min_words, known)
                 np.add.at(gone, first[again], 1)
                 np.add.at(gone, end[again], -1)
                 gone = np.minimum(np.cumsum(gone), 1)

@@ -65,3 +65,11 @@ def test_long_repeats_match_brute_force(spark):
     got = long_repeats.remove_long_repeats(docs, length=length).collect()
     assert sorted((r.doc_id, bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in got) == sorted(want)
     assert long_repeats.remove_long_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_of_short_texts_go(spark):
+    # Made-up short texts.
+    docs = spark.createDataFrame([(1, "Short text."), (2, "short  text."), (3, "Short text. And more."), (4, "Hi"), (5, "Hi")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in dedup_sentence_spans(docs).collect()}
+    assert got == {1: "Short text.", 2: "", 3: "Short text. And more.", 4: "Hi", 5: ""}

@@ -34,3 +34,22 @@ def test_rows_of_one_id_are_removed_one_by_one(spark, tmp_path):
     docs = spark.createDataFrame([(1, a), (1, "see " + item)], "doc_id long, text string")
     got = corpus_pipeline.without_benchmark_text(spark, docs, str(tmp_path)).collect()
     assert list(map(tuple, got)) == [(1, a)]
+
+
+def test_many_equal_rows_and_names_of_working_columns(spark, tmp_path):
+    # Made-up texts; the extra columns are called like those that the stages work with.
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(12)]
+    spark.createDataFrame([(1, texts[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    table = spark.createDataFrame([(i, t, f"k{i}", i / 2, i, "x") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, row_key string, score double, n_lines int, `a.b` string")
+    copies = spark.range(100_000).crossJoin(table.where("doc_id = 5")).drop("id")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        got = stage(spark, table.union(copies) if name == "near duplicates" else table, str(tmp_path))
+        assert got.columns == table.columns
+        kept = {tuple(r) for r in got.collect()}
+        assert kept <= {tuple(r) for r in table.collect()}
+        assert name == "toxicity" or len(kept) == got.count() == 12 - (name == "benchmark decontamination")
+        assert stage(spark, table.limit(0), str(tmp_path)).count() == 0

@@ -93,3 +93,16 @@ def test_leaks_within_the_edit_budget(spark):
     got = {(r.doc_id, r.item_id, r.edits) for r in find_contamination(docs, items).collect()}
     assert got == {(0, 9, 0), (1, 9, 1), (4, 9, 4)}
     assert find_contamination(docs, items.where(F.lit(False))).count() == 0
+
+
+def test_short_items_and_very_long_texts(spark):
+    # Made-up words.  The item of three words matches only as it is.
+    rng = random.Random(9)
+    item = [f"w{rng.randrange(10**6)}" for _ in range(40)]
+    filler = " ".join(f"é{rng.randrange(10**6)}" for _ in range(300_000))
+    long = " ".join([filler, *item[:20], "changed", *item[21:], filler, " ".join(item[:9])] * 2)
+    rows = [(1, long), (2, "So rare, a PHRASE."), (3, "rare phrase a"), (4, "rare apex phrase")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "rare a phrase"), (3, "...")], "item_id long, text string")
+    assert len(long) > 9_000_000
+    assert {tuple(r) for r in find_contamination(docs, items).collect()} == {(1, 1, 1), (2, 2, 0)}
