@@ -1,17 +1,12 @@
-"""File sources: CSV tables, one-name-per-line or JSON lookups, labelled file folders, zipped CSV archives.
+"""File sources: CSV tables, one-name-per-line or JSON lookups, and labelled file folders.
 
-All readers return DataFrames and read in parallel across files; the
-archive reader opens each archive inside an executor task (``mapInArrow``
-over ``binaryFile`` rows), so archives never pass through the driver.
+All readers return DataFrames and read in parallel across files.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,130 +68,3 @@ def scan_labelled_files(spark: SparkSession, root: str, pattern: str = "*") -> D
     out = files.select("path", F.element_at(parts, -3).alias("split"), F.element_at(parts, -2).alias("label"),
                        name.alias("name"), "length")
     return out.where(~F.col("name").startswith("."))
-
-
-_ZIP_SCHEMA = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()),
-                         ("line", pa.string())])
-
-
-def _zip_lines(include: str | None, exclude: str | None, encoding: str):
-    def run(batches):
-        for batch in batches:
-            cols = {n: [] for n in _ZIP_SCHEMA.names}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        if member.endswith("/") or (include and include not in member) or \
-                                (exclude and exclude in member):
-                            continue
-                        text = zf.read(member).decode(encoding, errors="replace")
-                        for i, line in enumerate(text.splitlines()):
-                            cols["archive"].append(path)
-                            cols["member"].append(member)
-                            cols["line_no"].append(i + 1)
-                            cols["line"].append(line)
-            yield pa.RecordBatch.from_pydict(cols, schema=_ZIP_SCHEMA)
-    return run
-
-
-def read_zipped_csv(spark: SparkSession, path: str, schema: str, *, include: str | None = None,
-                    exclude: str | None = None, header: bool = False, encoding: str = "utf-8") -> DataFrame:
-    """Rows of the CSV members of zip archives, tagged with the member name and the year in it.
-
-    Members are chosen by name (``include`` must occur, ``exclude`` must not);
-    each archive is opened inside a task and its lines are parsed with
-    ``from_csv`` against ``schema``.  Columns: the schema's columns, member, year.
-    """
-    raw = spark.read.format("binaryFile").load(path).select("path", "content")
-    lines = raw.mapInArrow(_zip_lines(include, exclude, encoding),
-                           "archive string, member string, line_no long, line string")
-    if header:
-        lines = lines.where(F.col("line_no") > 1)
-    parsed = lines.select(F.from_csv("line", schema).alias("r"), "member")
-    return parsed.select("r.*", "member",
-                         F.regexp_extract("member", r"(\d{4})", 1).try_cast("int").alias("year"))
-
-
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_CELL_SCHEMA = pa.schema([("file", pa.string()), ("sheet", pa.string()), ("row_no", pa.int64()),
-                          ("col_no", pa.int64()), ("value", pa.string())])
-
-
-def _col_number(ref: str) -> int:
-    n = 0
-    for ch in ref:
-        if ch.isalpha():
-            n = n * 26 + (ord(ch.upper()) - 64)
-        else:
-            break
-    return n
-
-
-def _sheet_cells(content: bytes, wanted: str | None):
-    import xml.etree.ElementTree as ET
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = set(zf.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-        sheets = book.find("m:sheets", _NS)
-        for i, sh in enumerate(sheets.findall("m:sheet", _NS) if sheets is not None else []):
-            name = sh.get("name")
-            if (wanted is None and i > 0) or (wanted is not None and name != wanted):
-                continue
-            target = targets.get(sh.get(f"{{{_NS['r']}}}id"), "")
-            path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-            root = ET.fromstring(zf.read(path))
-            for row in root.iter(f"{{{_NS['m']}}}row"):
-                r = int(row.get("r"))
-                for c in row.findall("m:c", _NS):
-                    kind = c.get("t")
-                    v = c.find("m:v", _NS)
-                    if kind == "s" and v is not None:
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                    else:
-                        value = v.text if v is not None else None
-                    yield name, r, _col_number(c.get("r", "")), value
-
-
-def read_workbook_cells(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """Cell values of the first (or the named) sheet of every workbook under ``path``.
-
-    Each workbook is opened inside a task (the file format is a zip of XML
-    parts); rows: (file, sheet, row_no, col_no, value as text).
-    """
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-
-    def run(batches):
-        for batch in batches:
-            cols = {n: [] for n in _CELL_SCHEMA.names}
-            for p, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                for name, r, c, value in _sheet_cells(content, sheet):
-                    for k, v in zip(_CELL_SCHEMA.names, (p, name, r, c, value)):
-                        cols[k].append(v)
-            yield pa.RecordBatch.from_pydict(cols, schema=_CELL_SCHEMA)
-
-    return raw.mapInArrow(run, "file string, sheet string, row_no long, col_no long, value string")
-
-
-def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """One table from the workbooks: row 1 of each sheet names the columns, later rows are the data.
-
-    The header names (a bounded list, one per column) are read first; every
-    value stays text, to be typed by the caller.
-    """
-    cells = read_workbook_cells(spark, path, sheet)
-    headers = {r.col_no: r.value for r in cells.where(F.col("row_no") == 1).select("col_no", "value")
-               .distinct().collect() if r.value is not None}
-    data = cells.where(F.col("row_no") > 1).groupBy("file", "row_no").agg(
-        *[F.max(F.when(F.col("col_no") == c, F.col("value"))).alias(h) for c, h in sorted(headers.items())])
-    return data

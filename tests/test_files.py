@@ -1,6 +1,5 @@
 import json
 import os
-import zipfile
 
 from tablelab.sources import files
 
@@ -35,45 +34,3 @@ def test_scan_labelled_files_skips_dot_files(spark, tmp_path):
         (tmp_path / split / label / name).write_bytes(b"x")
     rows = sorted((r.split, r.label, r.name) for r in files.scan_labelled_files(spark, str(tmp_path)).collect())
     assert rows == [("train", "cat", "a.jpg"), ("train", "dog", "b.jpg")]
-
-
-def test_read_zipped_csv_filters_members_and_tags_year(spark, tmp_path):
-    z = tmp_path / "names.zip"
-    with zipfile.ZipFile(z, "w") as zf:
-        zf.writestr("yob1990.txt", "Mary,F,100\nJohn,M,90\n")
-        zf.writestr("yob1991.txt", "Anna,F,80\n")
-        zf.writestr("NationalReadMe.pdf", "not csv")
-    df = files.read_zipped_csv(spark, str(z), "name string, sex string, n int", include="yob")
-    rows = sorted((r.name, r.sex, r.n, r.year) for r in df.collect())
-    assert rows == [("Anna", "F", 80, 1991), ("John", "M", 90, 1990), ("Mary", "F", 100, 1990)]
-
-
-def _tiny_xlsx(path):
-    # A made-up two-sheet workbook for the test: shared strings, a number and an inline string.
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    with zipfile.ZipFile(path, "w") as zf:
-        zf.writestr("xl/workbook.xml", f'<workbook {ns} {rns}><sheets>'
-                    '<sheet name="Data" sheetId="1" r:id="rId1"/><sheet name="Other" sheetId="2" r:id="rId2"/>'
-                    '</sheets></workbook>')
-        zf.writestr("xl/_rels/workbook.xml.rels",
-                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
-                    '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
-        zf.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>Country</t></si><si><t>Cases</t></si>'
-                    '<si><t>Aland</t></si></sst>')
-        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>'
-                    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
-                    '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>42</v></c></row>'
-                    '<row r="3"><c r="A3" t="inlineStr"><is><t>Borduria</t></is></c><c r="B3"><v>7</v></c></row>'
-                    '</sheetData></worksheet>')
-        zf.writestr("xl/worksheets/sheet2.xml", f'<worksheet {ns}><sheetData><row r="1"><c r="A1"><v>1</v></c>'
-                    '</row></sheetData></worksheet>')
-
-
-def test_read_workbooks(spark, tmp_path):
-    _tiny_xlsx(str(tmp_path / "book.xlsx"))
-    df = files.read_workbooks(spark, str(tmp_path))
-    assert sorted((r.Country, r.Cases) for r in df.collect()) == [("Aland", "42"), ("Borduria", "7")]
-    other = files.read_workbook_cells(spark, str(tmp_path), sheet="Other").collect()
-    assert [(r.sheet, r.value) for r in other] == [("Other", "1")]

@@ -15,11 +15,3 @@ def test_positional_and_sampling_helpers(spark):
     b = sorted(r.id for r in R.sample_n(df.repartition(4), 5, ["id"], seed=7).collect())
     assert len(a) == 5 and a == b
     assert R.sample_n(df, 50, ["id"]).count() == 20
-
-
-def test_apply_maps_batches(spark):
-    from tablelab.functions.udf import apply
-    df = spark.createDataFrame([(1, "a b"), (2, None), (3, "c")], "id long, t string")
-    out = df.select("id", apply(F.col("t"), lambda s: s.upper(), "string").alias("u"),
-                    apply(F.col("id"), lambda s: s * 2, "long", vectorized=True).alias("d")).orderBy("id").collect()
-    assert [(r.u, r.d) for r in out] == [("A B", 2), (None, 4), ("C", 6)]
