@@ -27,3 +27,13 @@ def test_json_must_end_with_the_object(spark):
 def test_open_link_before_a_table_keeps_its_cells():
     nodes = parse_html('<a href="x">open<table><tr><td><a href="1">1</a></td><td><a href="2">2</a></td><td>3</td></tr></table>')
     assert len({n[1] for n in nodes if n[5] == "td"}) == 1 and sum(n[5] == "td" for n in nodes) == 3
+
+
+def test_broken_markup_keeps_the_rest_of_the_page():
+    # Made-up pages.
+    for broken in ("<![foo bar>", "<![if !IE]>", "<![CDATA[x]]>", "<![", "<!", "<!-", "<?php", "</ >", "<a b='", "&#" + "9" * 5000 + ";",
+                   "<!DOCTYPE [<!ELEMENT", "<![foo[ x ]]>", "<!x [", "<![endif]--->"):
+        nodes = parse_html(f"<p>first</p>{broken}<p>second</p><h1>third</h1>")
+        assert "first" in [n[7] for n in nodes], broken
+        if broken not in ("<a b='", "<!DOCTYPE [<!ELEMENT"):
+            assert "third" in [n[7] for n in nodes], broken

@@ -170,3 +170,20 @@ def test_verdicts_agree_with_p_values(spark, sf001):
         assert column == "f" or r.lower_critical == -r.upper_critical
     empty = spark.createDataFrame([(None, None, None)], "t double, df double, p_value double")
     assert tuple(purchases.verdicts([("none", empty, "t", ["df"])]).first()) == ("none", *[None] * 5)
+
+
+def test_shapiro_wilk_against_published_values(spark):
+    # Samples with their W and p-value as published; those of three rows follow from the definition.
+    samples = {
+        "skewed": ([0.11, 7.87, 4.61, 10.14, 7.95, 3.14, 0.46, 4.43, 0.21, 4.75, 0.71, 1.52, 3.24, 0.93, 0.42, 4.97, 9.53,
+                    4.55, 0.47, 6.66], 0.900473, 0.042090),
+        "weights": ([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236], 0.78881, 0.006704),
+        "three": ([0, 1, 3], 27 / 28, 6 / math.pi * (math.asin(math.sqrt(27 / 28)) - math.asin(math.sqrt(0.75)))),
+    }
+    rows = [(name, float(x)) for name, (values, _, _) in samples.items() for x in values] + [("two", 1.0), ("two", 2.0)]
+    table = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in stats.shapiro_wilk(table, "v", ["g"]).collect()}
+    assert got["two"].w is None
+    for name, (_, w, p) in samples.items():
+        assert math.isclose(got[name].w, w, abs_tol=2e-4), (name, got[name].w)
+        assert math.isclose(stats.royston_p_value(got[name].w, got[name].n), p, abs_tol=1e-3), name
