@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.relational import global_row_number
+
 # Number of leading hash bits used to bucket rows for exact hash ranks.
 _RANK_BITS = 10
 # The same for finding one rank: few rows share so many bits.
@@ -100,9 +102,8 @@ def label_codes(df: DataFrame, columns: dict[str, tuple[Column, Column | None]])
         part = part.where(F.col("value").isNotNull()).groupBy("column_name", "value", "__kn").agg(
             F.count(F.lit(1)).alias("rows"))
         long = part if long is None else long.unionByName(part)
-    w = Window.partitionBy("column_name").orderBy(F.col("__kn").asc_nulls_last(), "value")
-    return long.withColumn("code", (F.row_number().over(w) - 1)).select(
-        "column_name", "value", "code", "rows")
+    numbered = global_row_number(long, ["__kn", "value"], "place", by=["column_name"])
+    return numbered.select("column_name", "value", (F.col("place") - 1).alias("code"), "rows")
 
 
 def standardize(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.operators.sequences import with_buckets
+
 
 def ranked_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank`` column.
@@ -45,32 +47,21 @@ def rows_at_group_max(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     return valid.join(maxima, on=[*by, col], how="left_semi")
 
 
-def global_row_number(df: DataFrame, order: Sequence[str], out_col: str = "row_num",
-                      buckets: int = 64) -> DataFrame:
-    """Consecutive 1-based positions in ``order`` without a single-partition window.
+def global_row_number(df: DataFrame, order: Sequence[str], out_col: str = "row_num", buckets: int | None = None,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Consecutive 1-based positions in ``order``, from 1 again in each ``by`` group, NULLs last.
 
-    Bucket boundaries on the leading key are computed once (approximate
-    quantiles, a bounded list of ``buckets`` values) and frozen into the plan
-    as literals, so the per-bucket counts and the per-bucket windows see the
-    same buckets.  A bucket never splits equal leading keys, so ties are
-    ordered by the remaining keys inside one window.
+    Rows are cut into range buckets over all the columns and numbered within
+    these; the rows in earlier buckets are added.  So neither the table nor a
+    group is ever in one task, and only rows equal in every column share a
+    bucket.  Groups must not be null.
     """
-    lead = order[0]
-    cuts = sorted(set(v for v in df.approxQuantile(lead, [i / buckets for i in range(1, buckets)], 0.001)
-                      if v is not None))
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col(lead) > F.lit(cut), 1).otherwise(0)
-    keyed = df.withColumn("__bucket", F.when(F.col(lead).isNull(), len(cuts) + 1).otherwise(bucket))
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.withColumn(
-        "__offset",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    numbered = keyed.join(F.broadcast(offsets.select("__bucket", "__offset")), "__bucket")
-    return numbered.withColumn(out_col, F.row_number().over(within) + F.col("__offset")).drop(
-        "__bucket", "__offset")
+    bucketed = with_buckets(df, [*by, *order], buckets)
+    counts = bucketed.groupBy("__b", *by).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__b", *by, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    place = F.row_number().over(Window.partitionBy("__b", *by).orderBy("__k"))
+    return bucketed.join(offsets, ["__b", *by]).withColumn(out_col, place + F.col("__offset")).select(*df.columns, out_col)
 
 
 def select_at(df: DataFrame, positions: Sequence[int] | slice) -> DataFrame:
