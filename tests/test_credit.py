@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tablelab.operators.cleaning import fill_gaps
 from tablelab.plans import credit
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -74,3 +75,12 @@ def test_write_cleaned(spark, odd, tmp_path):
 def test_describe_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(credit.credit_describe(spark, data_dir), credit.CREDIT_DESCRIBE_SQL, data_dir, rel=1e-7)
+
+
+def test_all_gap_fills_share_one_sort(spark, capsys):
+    rows = [("a", 2, None, 5), ("a", 1, 7, None), ("a", None, None, None), ("b", 1, None, 3)]
+    table = spark.createDataFrame(rows, "who string, month int, x int, y int")
+    filled = fill_gaps(table, ["x", "y"], ["who"], ["month"])
+    filled.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert sorted(filled.collect(), key=str) == [("a", 1, 7, 5), ("a", 2, 7, 5), ("a", None, 7, 5), ("b", 1, None, 3)]
