@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablelab.operators.clustering import ward_merges
+from tablelab.operators.clustering import lloyd_fixed_points, ward_merges
 from tablelab.operators import models as M
 from tablelab.operators.forecast import fit_series
 from tablelab.plans import cases, credit_models, embeddings, flight_models, recommendations
@@ -82,6 +82,16 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
     assert list(map(tuple, centres)) == sorted(map(tuple, centres))
 
 
+def test_all_starts_reach_their_fixed_points_together(spark):
+    x = np.random.default_rng(5).normal(size=(300, 4))
+    points = spark.createDataFrame([(v,) for v in x.tolist()], "x array<double>")
+    found = lloyd_fixed_points(points, [x[:k].tolist() for k in (1, 2, 6)])
+    for cost, centres in found:
+        d = ((x[:, None, :] - np.array(centres)) ** 2).sum(2)
+        assert math.isclose(cost + (x ** 2).sum(), d.min(1).sum(), rel_tol=1e-9)
+        assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(len(centres))], centres)
+
+
 def test_embedding_classifier_outputs(spark, sf001):
     r = embeddings.embedding_classifier(spark, sf001).first()
     assert 0 <= r.accuracy <= 1 and r.log_loss >= 0 and math.isfinite(r.log_loss)
