@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 import pytest
 
 from tablelab.operators import recommend
@@ -70,3 +71,16 @@ def test_recommender_takes_large_ids_and_catalogues_in_blocks(spark, monkeypatch
     monkeypatch.setattr(recommend, "TITLES", 4)
     parts = recommend.recommend_all(model, data, data, 4).collect()
     assert {(r.userId, r.rank, r.movieId) for r in parts} == {(r.userId, r.rank, r.movieId) for r in whole}
+
+
+def test_titles_ruled_out_are_never_among_the_best(spark):
+    rng = np.random.default_rng(8)
+    b_u, p = rng.normal(0, 1.5, 120), rng.normal(0, 0.3, (120, 3))
+    b_i, q = rng.normal(0, 0.7, 400).round(1), rng.normal(0, 0.3, (400, 3)).round(1)
+    users = spark.createDataFrame(list(zip(range(120), b_u.tolist(), p.tolist())), "userId long, b_u double, p array<double>")
+    items = spark.createDataFrame(list(zip(range(400), b_i.tolist(), q.tolist())), "movieId long, b_i double, q array<double>")
+    got = recommend.recommend_all(recommend.BiasedMF(3.4, 3, users, items), users, items, 10).collect()
+    scores = np.clip(3.4 + b_u[:, None] + b_i + p @ q.T, 1, 5)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    assert {(r.userId, r.rank, r.movieId) for r in got} == {
+        (u, i + 1, m) for u in range(120) for i, m in enumerate(best[u].tolist())}
