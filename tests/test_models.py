@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablelab.operators.clustering import lloyd_fixed_points, ward_merges
+from tablelab.operators.clustering import lloyd_fixed_points, nearest, ward_merges
 from tablelab.operators import models as M
 from tablelab.operators.forecast import fit_series
 from tablelab.plans import cases, credit_models, embeddings, flight_models, recommendations
@@ -169,3 +169,19 @@ def test_reloaded_models_predict_the_same(spark, sf001, tmp_path):
         again = M.save_and_reload(fitted, str(tmp_path / name), name)
         both = [m.transform(table.where("is_test")).select("ID", "prediction").orderBy("ID").collect() for m in (fitted, again)]
         assert both[0] == both[1]
+
+
+def test_nearest_of_many_centres(spark):
+    rng = np.random.default_rng(5)
+    x, centres = rng.normal(size=(60, 64)), rng.normal(size=(300, 64))
+    centres[200] = centres[7]  # a tie goes to the lower number
+    x[0] = centres[7]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, x array<double>")
+    near = nearest(F.col("x"), centres.tolist())
+    # Distances are computed once for both columns, by one function call per block of rows.
+    found = rows.select("id", near["cluster"].alias("c"), near["d2"].alias("d2"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    d2 = ((x[:, None] - centres[None]) ** 2).sum(2)
+    got = sorted(found.collect())
+    assert [r.c for r in got] == d2.argmin(1).tolist() and got[0].c == 7
+    assert np.allclose([r.d2 for r in got], d2.min(1))
