@@ -1,5 +1,7 @@
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 from tablelab.llm import long_repeats
 from tablelab.llm.sentence_spans import dedup_sentence_spans, sentences
@@ -67,6 +69,23 @@ def test_long_repeats_match_brute_force(spark):
     assert long_repeats.remove_long_repeats(docs.limit(0)).count() == 0
 
 
+def test_long_repeats_keep_no_shuffled_stretches(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {f.name for folder in folders for f in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    docs = spark.range(40).selectExpr("id as doc_id", "concat(id, repeat('made-up text ', 9), id) as text")
+    found = long_repeats.remove_long_repeats(docs, length=24)
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert found.where("n_removed > 0").count() == 40
+
+
 def test_copies_of_short_texts_go(spark):
     # Made-up short texts.
     docs = spark.createDataFrame([(1, "Short text."), (2, "short  text."), (3, "Short text. And more."), (4, "Hi"), (5, "Hi")],
