@@ -3,8 +3,9 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablelab.operators.clustering import lloyd_fixed_points, nearest, ward_merges
+from tablelab.operators import clustering
 from tablelab.operators import models as M
+from tablelab.operators.clustering import lloyd_fixed_points, nearest, ward_merges
 from tablelab.operators.forecast import fit_series
 from tablelab.plans import cases, credit_models, embeddings, flight_models, recommendations
 
@@ -92,6 +93,20 @@ def test_all_starts_reach_their_fixed_points_together(spark):
         assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(len(centres))], centres)
 
 
+def test_steps_between_passes_end_at_a_fixed_point_too(spark, monkeypatch):
+    x = np.random.default_rng(6).normal(size=(4000, 4))
+    points, passes, sums = spark.createDataFrame([(v,) for v in x.tolist()], "x array<double>"), [], clustering._member_sums
+    monkeypatch.setattr(clustering, "LOOSE", 800)
+    monkeypatch.setattr(clustering, "_member_sums", lambda *args: passes.append(args) or sums(*args))
+    lloyd_fixed_points(points, [x[:6].tolist()])
+    plain = len(passes)
+    (cost, centres), = lloyd_fixed_points(points, [x[:6].tolist()], plain=0)
+    assert len(passes) - plain < plain / 2
+    d = ((x[:, None, :] - np.array(centres)) ** 2).sum(2)
+    assert math.isclose(cost + (x ** 2).sum(), d.min(1).sum(), rel_tol=1e-9)
+    assert np.allclose([x[d.argmin(1) == c].mean(0) for c in range(6)], centres)
+
+
 def test_embedding_classifier_outputs(spark, sf001):
     r = embeddings.embedding_classifier(spark, sf001).first()
     assert 0 <= r.accuracy <= 1 and r.log_loss >= 0 and math.isfinite(r.log_loss)
