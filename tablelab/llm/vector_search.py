op5_exact_top_k: score candidates where they lie

Symptom: five times the vectors cost 13 times the shuffle, 8 MB for 10,256 vectors and 104 MB for 51,282.
Evidence: the second phase sent 4.8 million (query, entry) pairs through two shuffles and a join that fetched each vector again, to keep 57 thousand rows of them.
Fix: a task that finds a candidate has its vector and the scores of all its slices, so it adds them up at once and passes on only what reaches the cutoff.
Effect: at 0.6 GB of input CPU 380 -> 232 s, shuffle 0.11 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 146 -> 68 MB; at 6 GB of input CPU 9086 -> 895 s, shuffle 11.04 -> 0.22 GB, spill 10.05 -> 0.00 GB, read 2.44 -> 2.37 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 906 -> 69 MB; with hot keys, at 0.6 GB of input CPU 316 -> 229 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 122 -> 68 MB.

@@ -4,8 +4,9 @@ A vector is cut into slices, and the score of a pair is the sum of its slices'
 scores.  First the best entries of each slice are gathered; scoring them in
 full gives a cutoff that the k best are sure to reach.  An entry that reaches
 it falls short of the slices' best scores by a known amount at most, so in one
-slice it falls short by at most an equal share of that.  Only such entries are
-collected in the second phase, and the third scores them in full.
+slice it falls short by at most an equal share of that.  The second phase finds
+such entries, and the third scores them in full where they lie, so that only
+those that reach the cutoff are shuffled.
 """
 
 from __future__ import annotations
@@ -104,23 +105,33 @@ def _search(entries: DataFrame, ids: np.ndarray, vectors: list, k: int, slices:
     gathered.unpersist()
     cutoff = reached.reindex(range(len(ids))).to_numpy()
 
-    # Phase 2: whatever is within an equal share of the shortfall in some slice.
     share = np.nan_to_num((tops.sum(1) - cutoff) / slices, nan=np.inf)
+    least = np.nan_to_num(cutoff, nan=-np.inf)
 
     def sufficient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, entry, scores in local_scores(batches):
-            query, at = np.nonzero(tops[:, number, None] - scores <= share[:, None])
-            yield pd.DataFrame({"query": query.astype(np.int32), "entry": entry[at]})
-
-    # Phase 3: full scores of what was collected.
-    candidates = lists.mapInPandas(sufficient, "query int, entry long").distinct()
-    final = _ranked(_scored(candidates, entries, matrix, np.nan_to_num(cutoff, nan=-np.inf)), ids, k)
+        step = max(1, CELLS // (len(ids) * slices))
+        for some in (batch.iloc[i:i + step] for batch in batches for i in range(0, len(batch), step)):
+            whole = np.stack(some["vector"].to_list())
+            scores = [_products(matrix[:, a:b], whole[:, a:b]) for a, b in zip(cuts, cuts[1:])]
+            # Phase 2: whatever is within an equal share of the shortfall in some slice.
+            near = np.zeros(scores[0].shape, bool)
+            for number, part in enumerate(scores):
+                near |= tops[:, number, None] - part <= share[:, None]
+            query, at = np.nonzero(near)
+            # Phase 3: full scores of what was found.
+            score = sum(part[query, at] for part in scores)
+            kept = score >= least[query]
+            yield pd.DataFrame({"query": query[kept].astype(np.int32), "ids": some["ids"].to_numpy()[at[kept]],
+                                "score": score[kept]})
+
+    final = _ranked(entries.select("ids", "vector").mapInPandas(sufficient, "query int, ids array<long>, score long"),
+                    ids, k)
     names = spark.createDataFrame(pd.DataFrame({"query": np.arange(len(ids)), "query_id": ids}))
     return final.join(F.broadcast(names), "query").select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def _scored(pairs: DataFrame, entries: DataFrame, matrix: np.ndarray, least: np.ndarray | None = None) -> DataFrame:
-    """(query, entry) pairs with their full score and the ids of the entry; without those below ``least``."""
+def _scored(pairs: DataFrame, entries: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """(query, entry) pairs with their full score and the ids of the entry."""
 
     @F.pandas_udf("long")
     def score(query: pd.Series, vector: pd.Series) -> pd.Series:
@@ -128,12 +139,7 @@ def _scored(pairs: DataFrame, entries: DataFrame, matrix: np.ndarray, least: np.
             return pd.Series([], dtype="int64")
         return pd.Series(np.einsum("ij,ij->i", matrix[query.to_numpy()], np.stack(vector.to_list())))
 
-    scored = pairs.join(entries, "entry").select("query", "ids", score("query", "vector").alias("score"))
-    if least is None:
-        return scored
-    floor = pd.DataFrame({"query": np.arange(len(least)), "least": least})
-    floors = pairs.sparkSession.createDataFrame(floor)
-    return scored.join(F.broadcast(floors), "query").where("score >= least").drop("least")
+    return pairs.join(entries, "entry").select("query", "ids", score("query", "vector").alias("score"))
 
 
 def _ranked(scored: DataFrame, ids: np.ndarray, k: int) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from tablelab.llm import quality, toxicity
+from tablelab.llm import quality, toxicity, vector_search
 from tablelab.llm.vector_search import exact_top_k
 
 
@@ -47,3 +47,16 @@ def test_top_k_matches_brute_force(spark):
     few = exact_top_k(table.where("vec_id < 4"), table.where("vec_id < 1"), 7)
     assert few.count() == 3
     assert exact_top_k(table.limit(0), table, 7).count() == exact_top_k(table, table.limit(0), 7).count() == 0
+
+
+def test_top_k_scores_entries_without_joining_them_again(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-50, 50, (400, 12))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, vectors[0].tolist()), (7, vectors[7].tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    monkeypatch.setattr(vector_search, "CELLS", 1_000)
+    got = exact_top_k(table, table.where("vec_id in (0, 200)"), 5)
+    want = [(q, -s, i) for q in (0, 200)
+            for s, i in sorted((-int(vectors[q] @ v), i) for i, v in [*enumerate(vectors), (7, vectors[7])] if i != q)[:5]]
+    assert sorted((r.query_id, r.score, r.vec_id) for r in got.collect()) == sorted(want)
+    assert "Join Inner, (entry" not in got._jdf.queryExecution().optimizedPlan().toString()
